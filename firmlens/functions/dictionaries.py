@@ -1,0 +1,49 @@
+"""Bounded broadcasts of dictionaries.
+
+Dictionaries (type lists, form classes, cities, industry terms) have a fixed size that does not
+grow with the registry. They are broadcast only after their size is checked: an equi-join falls
+back to a shuffle join beyond the bound, and a substring match refuses to run rather than ship an
+unbounded table to every task.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Rows a dictionary may have and still be broadcast to every task.
+MAX_BROADCAST_ROWS = 1_000_000
+# Entries a substring dictionary may have: each row of the fact table is tested against them all.
+MAX_MATCH_ENTRIES = 100_000
+
+
+def broadcast_if_bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Hint a broadcast when the table has at most ``max_rows`` rows; otherwise leave it to Spark."""
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
+def attach_sorted_dictionary(df: DataFrame, dictionary: DataFrame, name: str,
+                             sort_key: Sequence[Column], fields: Sequence[str],
+                             max_entries: int = MAX_MATCH_ENTRIES) -> DataFrame:
+    """Attach the whole dictionary to every row as one sorted array of structs.
+
+    ``sort_key`` lists the struct fields that order the array (the preferred entry first); ``fields``
+    are the dictionary columns carried along. The array is built once by an aggregate and joined as
+    a single broadcast row, so matching runs inside each task without a shuffle.
+    """
+    entries = dictionary.limit(max_entries + 1).count()
+    if entries > max_entries:
+        raise ValueError(
+            f"dictionary has more than {max_entries} entries; substring matching against every "
+            "entry per row would not scale")
+    keyed = dictionary.select(*[k.alias(f"_k{i}") for i, k in enumerate(sort_key)], *fields)
+    packed = keyed.agg(
+        F.sort_array(F.collect_list(F.struct(*keyed.columns))).alias(name))
+    return df.crossJoin(F.broadcast(packed))
+
+
+def first_entry(array_col: str, predicate) -> Column:
+    """The first array element that satisfies ``predicate``, or NULL."""
+    return F.get(F.filter(F.col(array_col), predicate), 0)
