@@ -11,9 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlens.functions.ordering import with_position
-from firmlens.operators import cleaning, identity, industry, ownership, panel, profile, profiling
+from firmlens.operators import (
+    cleaning, graph, identity, industry, landing, learn, ownership, panel, profile, profiling,
+)
+from firmlens.plans import refresh
 from firmlens.plans.registry import Registry
-from firmlens.sources.tables import FIRM_COLUMNS, RegistryTables
+from firmlens.sources.tables import CHANGE_COLUMNS, FIRM_COLUMNS, RegistryTables
 from firmlens.sources.text import delimited_line, read_packed_text, section
 
 # The dictionary level used by first_keyword when none is given.
@@ -450,3 +453,65 @@ def stage_counts(spark, folder):
     for more in counts[1:]:
         result = result.unionByName(more)
     return result
+
+
+# -- ownership graph --------------------------------------------------------------------------
+
+def ultimate_controller(spark, folder):
+    """Each firm's ultimate controlling firm through majority corporate shareholders."""
+    return graph.ultimate_controller(_reg(spark, folder).links())
+
+
+def ownership_groups(spark, folder):
+    """Firms connected through corporate shareholdings, grouped under their smallest id."""
+    return graph.ownership_groups(_reg(spark, folder).links())
+
+
+def indirect_stakes(spark, folder):
+    """Effective stake of each holding firm in each firm it reaches through holdings."""
+    return graph.indirect_stakes(_reg(spark, folder).links())
+
+
+# -- landed batches ---------------------------------------------------------------------------
+
+def merge_landed_changes(spark, folder):
+    """The stored resolved change table with the validated landed change lines merged in.
+
+    The table is created from the resolved change log on first use; merging is insert-only, so a
+    re-run or a re-delivered batch adds nothing.
+    """
+    reg = _reg(spark, folder)
+    path = reg.path("change_table")
+    landed = cleaning.validate_lines(reg.tables.landing_lines, "changeinfo").select(
+        *CHANGE_COLUMNS)
+    landing.merge_into(spark, path, reg.resolved_changes())
+    return landing.merge_into(spark, path, identity.resolve_keys(landed, reg.name_map()))
+
+
+def upsert_landed_firms(spark, folder):
+    """The stored firm table with each landed id replaced by its latest landed record."""
+    reg = _reg(spark, folder)
+    landed = cleaning.validate_lines(reg.tables.landing_lines, "baseinfo")
+    return landing.upsert_into(spark, reg.path("firm_table"), landed, reg.firms()).select(
+        *FIRM_COLUMNS)
+
+
+# -- learned classifier -----------------------------------------------------------------------
+
+def learned_industry_classifier(spark, folder):
+    """Predicted industry codes for firms without a declared one, and for held-out ids."""
+    reg = _reg(spark, folder)
+    predictions = learn.predict_industry(reg.firms(), reg.tables.industry_codes)
+    return reg.written("industry_predictions", predictions)
+
+
+def learned_industry_accuracy(spark, folder):
+    """Accuracy of the learned classifier on the held-out ids."""
+    reg = _reg(spark, folder)
+    predictions = learned_industry_classifier(spark, folder)
+    return learn.held_out_accuracy(predictions, reg.firms(), reg.tables.industry_codes)
+
+
+def daily_registry_refresh(spark, folder):
+    """One scheduled run from landed lines to the panel; one row per written stage table."""
+    return refresh.run_refresh(spark, folder)

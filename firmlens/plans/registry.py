@@ -18,7 +18,7 @@ import threading
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from firmlens.operators import cleaning, identity, industry, ownership, panel, profile
+from firmlens.operators import cleaning, graph, identity, industry, ownership, panel, profile
 from firmlens.session import ensure_checkpoint_dir, local_path, new_work_folder
 from firmlens.sources.tables import TABLES, RegistryTables
 
@@ -41,11 +41,14 @@ def _fingerprint(folder: str) -> str:
 class Registry:
     """Stage tables of one input folder, built lazily and written at most once per session."""
 
-    def __init__(self, spark: SparkSession, folder: str, work: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str, work: str | None = None,
+                 overrides: dict[str, str] | None = None, changes_repaired: bool = False):
+        """``changes_repaired`` says the change table already has the date-position repair."""
         ensure_checkpoint_dir(spark)
         self.spark = spark
         self.folder = folder
-        self.tables = RegistryTables(spark, folder)
+        self.tables = RegistryTables(spark, folder, overrides)
+        self.changes_already_repaired = changes_repaired
         self.work = work or new_work_folder(spark, "stages")
         self.observed: dict[str, int] = {}
         self._stages: dict[str, DataFrame] = {}
@@ -85,12 +88,22 @@ class Registry:
     def path(self, name: str) -> str:
         return f"{self.work}/{name}"
 
+    def written(self, name: str, df: DataFrame) -> DataFrame:
+        """Write a job's own result as a stage table once and serve it from there."""
+        return self._written(name, lambda: df)
+
+    def written_stages(self) -> dict[str, str]:
+        """Name and path of every stage table written so far."""
+        return {name: self.path(name) for name in self.observed}
+
     # -- raw tables, repaired -----------------------------------------------------------------
 
     def firms(self) -> DataFrame:
         return self.tables.firms
 
     def changes_repaired(self) -> DataFrame:
+        if self.changes_already_repaired:
+            return self.tables.change_log
         return self._lazy("changes_repaired",
                           lambda: cleaning.repair_change_columns(self.tables.change_log))
 
@@ -192,6 +205,11 @@ class Registry:
 
     # -- ownership ----------------------------------------------------------------------------
 
+    def links(self) -> DataFrame:
+        """Holdings between two resolved companies, with the repaired ratio text."""
+        return self._written("links", lambda: graph.holder_links(
+            self.shareholder_rows(), self.name_map()))
+
     def forms(self) -> DataFrame:
         return self._lazy("forms", lambda: ownership.ownership_dictionary(
             self.tables.form_classes))

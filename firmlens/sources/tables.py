@@ -41,16 +41,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 class RegistryTables:
-    """Lazy access to the input tables of one folder."""
+    """Lazy access to the input tables of one folder.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    ``overrides`` maps a table name to another Parquet path, such as a refreshed firm table.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, overrides: dict[str, str] | None = None):
         self.spark = spark
         self.folder = folder
+        self.overrides = dict(overrides or {})
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in TABLES:
-            return read_table(self.spark, self.folder, name)
+            return self.spark.read.parquet(self.path(name))
         raise AttributeError(name)
 
     def path(self, name: str) -> str:
-        return table_path(self.folder, name)
+        return self.overrides.get(name) or table_path(self.folder, name)
