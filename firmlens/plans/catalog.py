@@ -501,8 +501,8 @@ def upsert_landed_firms(spark, folder):
 def learned_industry_classifier(spark, folder):
     """Predicted industry codes for firms without a declared one, and for held-out ids."""
     reg = _reg(spark, folder)
-    predictions = learn.predict_industry(reg.firms(), reg.tables.industry_codes)
-    return reg.written("industry_predictions", predictions)
+    predictions = learn.predict_industry(reg.firms(), reg.classified(), reg.tables.industry_codes)
+    return reg.written("industry_predictions", predictions, observe=False)
 
 
 def learned_industry_accuracy(spark, folder):

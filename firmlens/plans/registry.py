@@ -71,26 +71,35 @@ class Registry:
             self._stages[name] = build()
         return self._stages[name]
 
-    def _written(self, name: str, build, order: list[str] | None = None) -> DataFrame:
-        """Write the stage once (sorted when ``order`` is given) and serve the written table."""
+    def _written(self, name: str, build, order: list[str] | None = None,
+                 observe: bool = True) -> DataFrame:
+        """Write the stage once (sorted when ``order`` is given) and serve the written table.
+
+        The row count is observed during the write. Plans holding Spark ML model functions cannot
+        carry an observation, so for them (``observe=False``) the written table is counted, which
+        reads no column data.
+        """
         if name not in self._stages:
             df = build()
-            observation = Observation(name)
-            observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
+            observation = Observation(name) if observe else None
+            if observation is not None:
+                df = df.observe(observation, F.count(F.lit(1)).alias("rows"))
             if order:
-                observed = observed.orderBy(*order)
+                df = df.orderBy(*order)
             path = self.path(name)
-            observed.write.mode("overwrite").parquet(path)
-            self.observed[name] = int(observation.get["rows"])
-            self._stages[name] = self.spark.read.parquet(path)
+            df.write.mode("overwrite").parquet(path)
+            written = self.spark.read.parquet(path)
+            self.observed[name] = (int(observation.get["rows"]) if observation is not None
+                                   else written.count())
+            self._stages[name] = written
         return self._stages[name]
 
     def path(self, name: str) -> str:
         return f"{self.work}/{name}"
 
-    def written(self, name: str, df: DataFrame) -> DataFrame:
+    def written(self, name: str, df: DataFrame, observe: bool = True) -> DataFrame:
         """Write a job's own result as a stage table once and serve it from there."""
-        return self._written(name, lambda: df)
+        return self._written(name, lambda: df, observe=observe)
 
     def written_stages(self) -> dict[str, str]:
         """Name and path of every stage table written so far."""
