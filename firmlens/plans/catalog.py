@@ -302,7 +302,7 @@ def infer_foreign_or_joint(spark, folder):
 
 
 def infer_ownership(spark, folder):
-    """One inferred class per unclassified firm, written with the hits per rule observed."""
+    """One inferred class per unclassified firm."""
     return _reg(spark, folder).inferred()
 
 
@@ -502,7 +502,7 @@ def learned_industry_classifier(spark, folder):
     """Predicted industry codes for firms without a declared one, and for held-out ids."""
     reg = _reg(spark, folder)
     predictions = learn.predict_industry(reg.firms(), reg.classified(), reg.tables.industry_codes)
-    return reg.written("industry_predictions", predictions, observe=False)
+    return reg.written("industry_predictions", predictions)
 
 
 def learned_industry_accuracy(spark, folder):

@@ -6,8 +6,8 @@ panels) are written once as Parquet into a fresh folder inside the session's sha
 folder and read back. That cuts long lineages, lets a lost executor recompute from the written
 table instead of from the raw extracts, and gives every job the same stage tables.
 
-Row counts of written stages are observed during the write (``DataFrame.observe``), so reporting
-them costs no extra pass.
+Row counts are not observed during writes: plans that hold Spark ML model functions cannot carry a
+``DataFrame.observe`` in a session that has used one, so counts are taken from the written tables.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from __future__ import annotations
 import os
 import threading
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlens.operators import cleaning, graph, identity, industry, ownership, panel, profile
@@ -50,8 +50,8 @@ class Registry:
         self.tables = RegistryTables(spark, folder, overrides)
         self.changes_already_repaired = changes_repaired
         self.work = work or new_work_folder(spark, "stages")
-        self.observed: dict[str, int] = {}
         self._stages: dict[str, DataFrame] = {}
+        self._written_names: list[str] = []
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "Registry":
@@ -71,39 +71,28 @@ class Registry:
             self._stages[name] = build()
         return self._stages[name]
 
-    def _written(self, name: str, build, order: list[str] | None = None,
-                 observe: bool = True) -> DataFrame:
-        """Write the stage once (sorted when ``order`` is given) and serve the written table.
-
-        The row count is observed during the write. Plans holding Spark ML model functions cannot
-        carry an observation, so for them (``observe=False``) the written table is counted, which
-        reads no column data.
-        """
+    def _written(self, name: str, build, order: list[str] | None = None) -> DataFrame:
+        """Write the stage once (sorted when ``order`` is given) and serve the written table."""
         if name not in self._stages:
             df = build()
-            observation = Observation(name) if observe else None
-            if observation is not None:
-                df = df.observe(observation, F.count(F.lit(1)).alias("rows"))
             if order:
                 df = df.orderBy(*order)
             path = self.path(name)
             df.write.mode("overwrite").parquet(path)
-            written = self.spark.read.parquet(path)
-            self.observed[name] = (int(observation.get["rows"]) if observation is not None
-                                   else written.count())
-            self._stages[name] = written
+            self._stages[name] = self.spark.read.parquet(path)
+            self._written_names.append(name)
         return self._stages[name]
 
     def path(self, name: str) -> str:
         return f"{self.work}/{name}"
 
-    def written(self, name: str, df: DataFrame, observe: bool = True) -> DataFrame:
+    def written(self, name: str, df: DataFrame) -> DataFrame:
         """Write a job's own result as a stage table once and serve it from there."""
-        return self._written(name, lambda: df, observe=observe)
+        return self._written(name, lambda: df)
 
     def written_stages(self) -> dict[str, str]:
         """Name and path of every stage table written so far."""
-        return {name: self.path(name) for name in self.observed}
+        return {name: self.path(name) for name in self._written_names}
 
     # -- raw tables, repaired -----------------------------------------------------------------
 
