@@ -30,8 +30,9 @@ def attach_sorted_dictionary(df: DataFrame, dictionary: DataFrame, name: str,
     """Attach the whole dictionary to every row as one sorted array of structs.
 
     ``sort_key`` lists the struct fields that order the array (the preferred entry first); ``fields``
-    are the dictionary columns carried along. The array is built once by an aggregate and joined as
-    a single broadcast row, so matching runs inside each task without a shuffle.
+    are the dictionary columns carried along. The array is built once by an aggregate and attached
+    as a scalar subquery: Spark evaluates it once and ships the value with the plan, so matching
+    runs inside each task without a join or a shuffle.
     """
     entries = dictionary.limit(max_entries + 1).count()
     if entries > max_entries:
@@ -41,7 +42,7 @@ def attach_sorted_dictionary(df: DataFrame, dictionary: DataFrame, name: str,
     keyed = dictionary.select(*[k.alias(f"_k{i}") for i, k in enumerate(sort_key)], *fields)
     packed = keyed.agg(
         F.sort_array(F.collect_list(F.struct(*keyed.columns))).alias(name))
-    return df.crossJoin(F.broadcast(packed))
+    return df.withColumn(name, packed.scalar())
 
 
 def first_entry(array_col: str, predicate) -> Column:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmlens.functions.dictionaries import attach_sorted_dictionary, broadcast_if_bounded, first_entry
+from firmlens.functions.dictionaries import attach_sorted_dictionary, first_entry
 from firmlens.operators.cleaning import registration_years
 
 CLASSES = tuple(range(1, 9))
@@ -89,15 +89,18 @@ def dimension_grid(cities: DataFrame, industry_codes: DataFrame, lo: int = FIRST
                    hi: int = LAST_YEAR) -> DataFrame:
     """Every dictionary (city, tier) x industry group x year from ``lo`` to ``hi``.
 
-    All three sides are fixed-size dictionaries, so the product is bounded; the smaller sides are
-    broadcast into the product.
+    All three sides are fixed-size dictionaries, so the grid is bounded. Each place row expands
+    into its cells inside its own task: the industry groups arrive as one sorted array (a scalar
+    subquery evaluated once) and the years as a sequence, so building the grid needs no join.
     """
     places = cities.select("city", "tier").distinct()
     groups = (industry_codes.filter(F.char_length("code").isin(3, 4))
-              .select(F.substring("code", 1, 3).alias("industry")).distinct())
-    years = places.sparkSession.range(lo, hi + 1).select(F.col("id").cast("int").alias("year"))
-    return (places.crossJoin(broadcast_if_bounded(groups))
-            .crossJoin(broadcast_if_bounded(years)))
+              .select(F.substring("code", 1, 3).alias("industry")).distinct()
+              .agg(F.sort_array(F.collect_list("industry"))))
+    return (places
+            .withColumn("industry", F.explode(groups.scalar()))
+            .withColumn("year", F.explode(F.sequence(F.lit(lo), F.lit(hi))))
+            .withColumn("year", F.col("year").cast("int")))
 
 
 def dense_panel(panel: DataFrame, grid: DataFrame) -> DataFrame:

@@ -79,9 +79,9 @@ def holder_coverage(unclassified: DataFrame, slots: DataFrame, name_map: DataFra
         F.count_distinct(F.when(F.col("_known").isNotNull(), F.col("company_id")))
         .alias("companies_resolved"),
     )
-    companies = unclassified.agg(F.count(F.lit(1)).alias("companies"))
-    return companies.crossJoin(slot_counts).select(
-        "companies", "slots", "resolved", "companies_resolved")
+    companies = unclassified.agg(F.count(F.lit(1)))
+    return slot_counts.select(
+        companies.scalar().alias("companies"), "slots", "resolved", "companies_resolved")
 
 
 def dictionary_coverage(firms: DataFrame, phrases: DataFrame, level_terms: DataFrame) -> DataFrame:
@@ -101,11 +101,11 @@ def dictionary_coverage(firms: DataFrame, phrases: DataFrame, level_terms: DataF
                  .select("level", F.lit(None).cast("string").alias("term"),
                          F.coalesce("companies", F.lit(0)).alias("companies"),
                          F.coalesce("phrases", F.lit(0)).alias("phrases")))
-    usable = firms.filter(is_usable_text("scope")).agg(
-        F.count_distinct("company_id").alias("companies"))
+    usable = firms.filter(is_usable_text("scope")).agg(F.count_distinct("company_id"))
     all_rows = phrases.agg(F.count(F.lit(1)).alias("phrases"))
-    overall = usable.crossJoin(all_rows).select(
-        F.lit(0).alias("level"), F.lit(None).cast("string").alias("term"), "companies", "phrases")
+    overall = all_rows.select(
+        F.lit(0).alias("level"), F.lit(None).cast("string").alias("term"),
+        usable.scalar().alias("companies"), "phrases")
     return (per_term.unionByName(per_level).unionByName(overall)
             .select(F.col("level").cast("int"), "term",
                     F.col("companies").cast("bigint"), F.col("phrases").cast("bigint")))
@@ -133,7 +133,5 @@ def heavy_hitters(phrases: DataFrame, share: float = 0.001) -> DataFrame:
     Counts are exact (map-side partial aggregation), which satisfies any approximation bound.
     """
     counts = phrases.groupBy("phrase").agg(F.count(F.lit(1)).alias("n"))
-    total = phrases.agg(F.count(F.lit(1)).alias("_total"))
-    return (counts.crossJoin(F.broadcast(total))
-            .filter(F.col("n") >= F.col("_total") * F.lit(share))
-            .select("phrase", "n"))
+    total = phrases.agg(F.count(F.lit(1)))
+    return counts.filter(F.col("n") >= total.scalar() * F.lit(share)).select("phrase", "n")
