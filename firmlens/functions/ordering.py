@@ -3,8 +3,8 @@
 ``row_number()`` over an unpartitioned window moves every row into a single task. Instead the rows
 are range-sorted across partitions, numbered inside each partition, and shifted by the sizes of the
 partitions before them. Only one small row per partition is aggregated centrally. The sorted,
-numbered rows are checkpointed so that both passes see the same partition layout, even if an
-executor is lost and a partition is recomputed.
+numbered rows are written once to the shared checkpoint folder, so both passes see the same ids,
+even if an executor is lost and a partition would otherwise be recomputed.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from firmlens.session import materialize
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its lower 33 bits
 
 
@@ -21,11 +23,8 @@ def with_position(df: DataFrame, order: Sequence[Column | str], name: str = "pos
                   dtype: str = "bigint") -> DataFrame:
     """Add the 1-based position of each row in the given total order."""
     columns = df.columns
-    numbered = (
-        df.orderBy(*order)
-        .withColumn("_row_id", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
+    numbered = materialize(
+        df.orderBy(*order).withColumn("_row_id", F.monotonically_increasing_id()), "positions")
     part = F.shiftright(F.col("_row_id"), _LOCAL_BITS)
     local = F.col("_row_id").bitwiseAND((1 << _LOCAL_BITS) - 1)
     sizes = numbered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))

@@ -1,0 +1,20 @@
+"""Spreading CPU-heavy per-row work over all cores when a scan yields too few partitions.
+
+A small input file is read as one partition, so per-row work on it (substring matching against a
+dictionary, model scoring) would run in one task while the other cores idle. On a large registry
+the scan already has many partitions and nothing changes. Rows are hash-partitioned by a key, which
+is deterministic when a task is retried and co-locates the rows that a later grouping by that key
+needs.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_by(df: DataFrame, key: str) -> DataFrame:
+    """``df`` hash-partitioned by ``key`` over the default parallelism if it has fewer partitions."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key)

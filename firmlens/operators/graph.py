@@ -2,8 +2,8 @@
 
 Links come from resolved holdings whose holder key also resolves to a company id. All three
 operators are iterative DataFrame jobs: each round is a join and an aggregate, and the state is
-checkpointed to the shared checkpoint folder after every round, so lineage stays short and a lost
-executor recomputes one round, not the whole history.
+written to the shared checkpoint folder after every round, so lineage stays short and a lost
+executor re-reads one round's table instead of recomputing the whole history.
 
 - ``ultimate_controller`` follows the majority parent by pointer doubling: O(log depth) rounds.
 - ``connected_components`` alternates the large-star and small-star steps of Kiveris et al.,
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from firmlens.functions.text import pct_ratio
 from firmlens.operators.identity import resolve_keys
+from firmlens.session import materialize
 
 MAJORITY = 50
 
@@ -68,11 +69,11 @@ def _walk(nodes: DataFrame, parents: DataFrame, stop_at_cycles: bool) -> DataFra
     state = (start.join(has_parent, start["anc"] == has_parent["_p"], "left")
              .select("node", "anc", "steps", "low",
                      (F.col("_has").isNull() | (F.col("steps") == 0)).alias("done"))
-             .checkpoint())
+             .transform(lambda df: materialize(df, "controller-walk")))
     span = 1
     undone = state.filter(~F.col("done")).count()
     while undone:
-        state = _double(state).checkpoint()
+        state = materialize(_double(state), "controller-walk")
         span *= 2
         now = state.filter(~F.col("done")).count()
         if stop_at_cycles and now == undone and span >= now:
@@ -141,9 +142,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     nodes = links.select(F.col("u").alias("node")).unionByName(
         links.select(F.col("v").alias("node"))).distinct()
-    edges = links.filter(F.col("u") != F.col("v")).select("u", "v").distinct().checkpoint()
+    edges = materialize(links.filter(F.col("u") != F.col("v")).select("u", "v").distinct(),
+                        "components")
     while True:
-        stepped = _small_star(_large_star(edges)).checkpoint()
+        stepped = materialize(_small_star(_large_star(edges)), "components")
         changed = (stepped.join(edges, ["u", "v"], "left_anti").limit(1).count()
                    + edges.join(stepped, ["u", "v"], "left_anti").limit(1).count())
         edges = stepped
@@ -178,7 +180,7 @@ def indirect_stakes(links: DataFrame) -> DataFrame:
     frontier = edges.select(
         F.col("src").alias("holder_id"), F.col("dst").alias("company_id"),
         F.col("w").alias("stake"), F.lit(1).alias("hops"),
-        F.array("src", "dst").alias("path")).checkpoint()
+        F.array("src", "dst").alias("path")).transform(lambda df: materialize(df, "stakes"))
     found = [frontier]
     while frontier.limit(1).count():
         step = edges.select(F.col("src").alias("company_id"), F.col("dst").alias("_next"),
@@ -189,7 +191,7 @@ def indirect_stakes(links: DataFrame) -> DataFrame:
                             (F.col("stake") * F.col("_w")).alias("stake"),
                             (F.col("hops") + 1).alias("hops"),
                             F.concat("path", F.array("_next")).alias("path"))
-                    .checkpoint())
+                    .transform(lambda df: materialize(df, "stakes")))
         found.append(frontier)
     paths = found[0]
     for more in found[1:]:

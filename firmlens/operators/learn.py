@@ -16,7 +16,8 @@ of training and scored too, which measures accuracy on firms the models never sa
 Everything runs in Spark ML. Candidate rows are a few per firm and are scored row by row; the best
 candidate per firm is a ``max_by`` aggregation that combines partially on the map side. Hashing
 keeps the fallback's feature space fixed whatever the vocabulary, and naive Bayes trains in one
-aggregation pass. The only broadcast tables are keyed by taxonomy code, whose size is fixed.
+aggregation pass. The only broadcast tables are keyed by taxonomy code, and their size is
+checked before they are broadcast.
 """
 
 from __future__ import annotations
@@ -28,6 +29,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firmlens.functions.dictionaries import broadcast_if_bounded
+from firmlens.session import materialize
+
 HELD_OUT_SUFFIX = "f"
 FALLBACK_FEATURES = 1 << 16
 CANDIDATE_FEATURES = ["phrases", "share", "is_top", "is_first", "first_rank", "log_prior",
@@ -45,7 +49,7 @@ def _four_char_codes(codes: DataFrame) -> DataFrame:
 def _declared(firms: DataFrame, codes: DataFrame) -> DataFrame:
     """One declared 4-character taxonomy code per company id (the smallest if several)."""
     valid = _four_char_codes(codes).withColumnRenamed("code", "industry_code")
-    return (firms.join(F.broadcast(valid), "industry_code")
+    return (firms.join(broadcast_if_bounded(valid), "industry_code")
             .groupBy("company_id").agg(F.min("industry_code").alias("label_code")))
 
 
@@ -61,7 +65,7 @@ def candidate_rows(classified: DataFrame, codes: DataFrame, prior: DataFrame) ->
 
     ``prior`` holds (code, log_prior), the log share of training firms declaring each code.
     """
-    phrases = (classified.join(F.broadcast(_four_char_codes(codes)), "code")
+    phrases = (classified.join(broadcast_if_bounded(_four_char_codes(codes)), "code")
                .select("company_id", "piece", "phrase", "code").distinct())
     per_code = phrases.groupBy("company_id", "code").agg(
         F.count(F.lit(1)).alias("phrases"), F.min("piece").alias("first_piece"))
@@ -71,7 +75,7 @@ def candidate_rows(classified: DataFrame, codes: DataFrame, prior: DataFrame) ->
         F.sort_array(F.collect_list("first_piece")).alias("firsts"))
     floor = prior.agg(F.min("log_prior")).first()[0] or 0.0
     return (per_code.join(per_firm, "company_id")
-            .join(F.broadcast(prior), "code", "left")
+            .join(broadcast_if_bounded(prior), "code", "left")
             .select(
                 "company_id", "code",
                 F.col("phrases").cast("double").alias("phrases"),
@@ -123,11 +127,11 @@ def _fallback_predictions(firms: DataFrame, labelled: DataFrame, targets: DataFr
 def predict_industry(firms: DataFrame, classified: DataFrame, codes: DataFrame) -> DataFrame:
     """(company_id, code, score) for firms that declare no code and for held-out ids."""
     # The labels and candidate rows feed several passes (prior, training iterations, scoring),
-    # so they are checkpointed once into the session's shared checkpoint folder.
+    # so they are written once into the session's shared checkpoint folder.
     declared = _declared(firms, codes)
-    labelled = declared.filter(~_is_held_out()).checkpoint()
+    labelled = materialize(declared.filter(~_is_held_out()), "industry-labels")
     prior = code_prior(labelled)
-    candidates = candidate_rows(classified, codes, prior).checkpoint()
+    candidates = materialize(candidate_rows(classified, codes, prior), "industry-candidates")
 
     train = (candidates.join(labelled, "company_id")
              .withColumn("label", (F.col("code") == F.col("label_code")).cast("double")))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firmlens.functions.dictionaries import broadcast_if_bounded
 from firmlens.functions.ordering import with_position
 from firmlens.functions.text import is_usable_text, missing_as_dash
 
@@ -90,7 +91,7 @@ def dictionary_coverage(firms: DataFrame, phrases: DataFrame, level_terms: DataF
     Level 0 counts companies with a usable scope and all phrase rows.
     """
     terms = level_terms.select("level", "term").distinct()
-    hits = phrases.join(F.broadcast(terms), phrases["phrase"] == terms["term"]).select(
+    hits = phrases.join(broadcast_if_bounded(terms), phrases["phrase"] == terms["term"]).select(
         "level", "term", "company_id")
     per_term = hits.groupBy("level", "term").agg(
         F.count_distinct("company_id").alias("companies"), F.count(F.lit(1)).alias("phrases"))

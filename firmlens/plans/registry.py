@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlens.operators import cleaning, graph, identity, industry, ownership, panel, profile
+from firmlens.functions.spread import spread_by
 from firmlens.session import ensure_checkpoint_dir, local_path, new_work_folder
 from firmlens.sources.tables import TABLES, RegistryTables
 
@@ -149,7 +150,8 @@ class Registry:
     # -- industry -----------------------------------------------------------------------------
 
     def phrases(self) -> DataFrame:
-        return self._lazy("phrases", lambda: industry.scope_phrases(self.firms()))
+        return self._lazy("phrases", lambda: spread_by(industry.scope_phrases(self.firms()),
+                                                       "company_id"))
 
     def exact(self) -> DataFrame:
         return self._lazy("exact", lambda: industry.exact_dictionary(self.tables.scope_terms))

@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that make the plans behave at scale: adaptive execution re-plans joins at runtime,
 # splits skewed partitions and coalesces small ones.
@@ -87,3 +87,16 @@ def local_path(path: str) -> str | None:
     if "://" in path:
         return None
     return os.path.abspath(path)
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as Parquet into a fresh folder of the shared checkpoint folder; read it back.
+
+    This cuts the lineage like ``DataFrame.checkpoint()``, which however runs the plan twice (once
+    for its job and again to save the partitions). The read-back table has no lineage, so a lost
+    executor re-reads files instead of recomputing the history of an iteration.
+    """
+    spark = df.sparkSession
+    path = new_work_folder(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
