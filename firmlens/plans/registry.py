@@ -160,7 +160,7 @@ class Registry:
         return self._lazy("keywords", lambda: industry.keyword_dictionary(self.tables.scope_terms))
 
     def classified(self) -> DataFrame:
-        return self._lazy("classified", lambda: industry.classify_phrases(
+        return self._written("classified", lambda: industry.classify_phrases(
             self.phrases(), self.exact(), self.keywords()))
 
     def industries(self) -> DataFrame:
