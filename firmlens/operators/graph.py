@@ -26,7 +26,7 @@ MAJORITY = 50
 def holder_links(resolved_holdings: DataFrame, name_map: DataFrame) -> DataFrame:
     """(company_id, holder_id, ratio) for resolved holdings whose holder resolves to an id too."""
     rows = resolved_holdings.select("company_id", "holder_key", "ratio")
-    return resolve_keys(rows, name_map, key="holder_key", out="holder_id").select(
+    return resolve_keys(rows, name_map, key="holder_key", out="holder_id", split_hot=True).select(
         "company_id", "holder_id", "ratio")
 
 

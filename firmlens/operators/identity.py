@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlens.functions.dictionaries import broadcast_if_bounded
+from firmlens.functions.skew import lookup_join
 
 
 def list_labels(type_lists: DataFrame, list_name: str) -> DataFrame:
@@ -94,14 +95,19 @@ def _map_side(name_map: DataFrame) -> DataFrame:
 
 
 def resolve_keys(df: DataFrame, name_map: DataFrame, key: str = "company_key",
-                 out: str = "company_id") -> DataFrame:
+                 out: str = "company_id", split_hot: bool = False) -> DataFrame:
     """Replace a key by a company id, dropping rows that cannot be resolved.
 
     A mapped name becomes its id when that id has 32 characters (else the row is dropped); an
-    unmapped key is kept when it has 32 characters. Whole rows are then deduplicated.
+    unmapped key is kept when it has 32 characters. Whole rows are then deduplicated. With
+    ``split_hot`` (holder keys, where one holder carries a large share of rows) the hot keys are
+    looked up map-side.
     """
     mapped = _map_side(name_map)
-    joined = df.join(mapped, df[key] == mapped["_mapped_name"], "left")
+    if split_hot:
+        joined = lookup_join(df, mapped, key, "_mapped_name", "left")
+    else:
+        joined = df.join(mapped, df[key] == mapped["_mapped_name"], "left")
     resolved = F.when(F.col("_mapped_name").isNotNull(), F.col("_mapped_id")).otherwise(F.col(key))
     others = [c for c in df.columns if c != key]
     return (

@@ -2,8 +2,8 @@
 
 Classes: 1 foreign, 2 state, 3 private, 4 joint venture, 5 subsidiary, 6 listed, 7 sole trader,
 8 unknown. The class lists are a fixed dictionary and are broadcast. The holder rules look holders
-up by name in ``holder_classes``, which grows with the registry and is joined by shuffle; a hot
-holder name is split by adaptive skew-join handling. Inference is one hop: inferred classes are not
+up by name in ``holder_classes``, which grows with the registry and is joined by shuffle; hot
+holder names are found first and looked up map-side (``functions.skew``). Inference is one hop: inferred classes are not
 fed back into the lookup.
 """
 
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlens.functions.dictionaries import broadcast_if_bounded
+from firmlens.functions.skew import lookup_join
 from firmlens.functions.text import pct_ratio
 
 UNKNOWN_CLASS = 8
@@ -86,7 +87,7 @@ def infer_subsidiary(cands: DataFrame, classes: DataFrame) -> DataFrame:
     owners = _names_with_class(classes, 1, 6)
     sole = cands.filter(F.col("holder_count") == 1).withColumn("_first", F.get("holders", 0))
     return (
-        sole.join(owners, sole["_first"] == owners["_holder_name"], "left_semi")
+        lookup_join(sole, owners, "_first", "_holder_name", "left_semi")
         .select("company_id").distinct()
         .withColumn("class", F.lit(5))
     )
@@ -98,7 +99,7 @@ def infer_state_owned(cands: DataFrame, classes: DataFrame, threshold: float = 5
     controlled = (cands.withColumn("_first", F.get("holders", 0))
                   .filter(pct_ratio("top_ratio") > F.lit(threshold)))
     return (
-        controlled.join(state, controlled["_first"] == state["_holder_name"], "left_semi")
+        lookup_join(controlled, state, "_first", "_holder_name", "left_semi")
         .select("company_id").distinct()
         .withColumn("class", F.lit(2))
     )
@@ -111,7 +112,7 @@ def infer_foreign_or_joint(cands: DataFrame, exploded: DataFrame, classes: DataF
     """
     lookup = classes.select(F.col("name").alias("_holder_name"), "class").distinct()
     slots = exploded.join(cands.select("company_id").distinct(), "company_id", "left_semi")
-    looked_up = slots.join(lookup, slots["holder_key"] == lookup["_holder_name"], "left") \
+    looked_up = lookup_join(slots, lookup, "holder_key", "_holder_name", "left") \
         .select("company_id", F.coalesce("class", F.lit(UNKNOWN_CLASS)).alias("class"))
     per_firm = looked_up.groupBy("company_id").agg(
         F.count(F.lit(1)).alias("_n"),

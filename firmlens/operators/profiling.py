@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlens.functions.dictionaries import broadcast_if_bounded
+from firmlens.functions.skew import lookup_join
 from firmlens.functions.ordering import with_position
 from firmlens.functions.text import is_usable_text, missing_as_dash
 
@@ -73,7 +74,7 @@ def first_holder_coverage(unclassified: DataFrame, name_map: DataFrame) -> DataF
 def holder_coverage(unclassified: DataFrame, slots: DataFrame, name_map: DataFrame) -> DataFrame:
     """Counts of rows, holder slots, slots naming a mapped company, and companies with one."""
     names = name_map.select(F.col("name").alias("_known")).distinct()
-    looked_up = slots.join(names, slots["holder_key"] == names["_known"], "left")
+    looked_up = lookup_join(slots, names, "holder_key", "_known", "left")
     slot_counts = looked_up.agg(
         F.count(F.lit(1)).alias("slots"),
         F.count_if(F.col("_known").isNotNull()).cast("bigint").alias("resolved"),
