@@ -20,7 +20,8 @@ HOT_SHARE = 0.001
 def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE) -> DataFrame:
     """(_hot_key) for the values of ``key`` carried by at least ``share`` of the rows."""
     counts = df.groupBy(F.col(key).alias("_hot_key")).agg(F.count(F.lit(1)).alias("_n"))
-    total = df.agg(F.count(F.lit(1))).scalar()
+    # The total comes from the grouped counts, so the exchange of the counts is reused.
+    total = counts.agg(F.sum("_n")).scalar()
     return counts.filter(F.col("_n") >= total * F.lit(share)).select("_hot_key")
 
 
