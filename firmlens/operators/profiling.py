@@ -51,6 +51,23 @@ def combination_frequency(industries: DataFrame) -> DataFrame:
     return ranked(counts, "codes")
 
 
+def code_conflicts(firms: DataFrame, industries: DataFrame, codes: DataFrame) -> DataFrame:
+    """Firm rows whose declared code is a 4-character taxonomy code missing from their scope codes.
+
+    One row per distinct (company_id, declared code) with the scope's code list; firms whose scope
+    classifies to nothing are listed with an empty list. Only 4-character codes are compared,
+    since scope phrases classify to codes of every level.
+    """
+    valid = broadcast_if_bounded(
+        codes.filter(F.char_length("code") == 4).select(F.col("code").alias("declared")).distinct())
+    declared = (firms.select("company_id", F.col("industry_code").alias("declared"))
+                .join(valid, "declared").distinct())
+    scoped = declared.join(industries, "company_id", "left").withColumn(
+        "codes", F.coalesce("codes", F.array().cast("array<string>")))
+    return (scoped.filter(~F.array_contains("codes", F.col("declared")))
+            .select("company_id", "declared", "codes"))
+
+
 def unmapped_labels(values: DataFrame, known: DataFrame, value_col: str = "value") -> DataFrame:
     """Counted labels that no known list holds exactly, except '-', most frequent first."""
     known_labels = known.select(F.col("legal_form").alias(value_col)).distinct()

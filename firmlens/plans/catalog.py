@@ -385,6 +385,12 @@ def code_frequency(spark, folder):
     return profiling.code_frequency(_reg(spark, folder).industries())
 
 
+def code_conflicts(spark, folder):
+    """Firms whose declared industry code is not among the codes their scope classifies to."""
+    reg = _reg(spark, folder)
+    return profiling.code_conflicts(reg.firms(), reg.industries(), reg.tables.industry_codes)
+
+
 def combination_frequency(spark, folder):
     return profiling.combination_frequency(_reg(spark, folder).industries())
 

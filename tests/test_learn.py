@@ -25,3 +25,17 @@ def test_held_out_accuracy_reaches_sixty_percent(spark, folders):
     row = catalog.learned_industry_accuracy(spark, folders["sf0.01"]).first()
     assert row.held_out > 50
     assert row.accuracy >= 0.6
+
+
+def test_code_conflicts_match_brute_force(spark, folders):
+    folder = folders["odd"]
+    reg = Registry.open(spark, folder)
+    valid = {r.code for r in reg.tables.industry_codes.collect() if len(r.code) == 4}
+    scope_codes = {r.company_id: set(r.codes) for r in reg.industries().collect()}
+    expected = {(r.company_id, r.industry_code) for r in reg.firms().collect()
+                if r.industry_code in valid
+                and r.industry_code not in scope_codes.get(r.company_id, set())}
+    got = catalog.code_conflicts(spark, folder).collect()
+    assert {(r.company_id, r.declared) for r in got} == expected
+    assert len(got) == len(expected)
+    assert all(list(r.codes) == sorted(scope_codes.get(r.company_id, set())) for r in got)
