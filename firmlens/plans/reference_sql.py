@@ -487,6 +487,13 @@ CODE_FREQUENCIES = (_with(*INDUSTRY) + "SELECT code, count(*) AS n, (row_number(
 CODE_SET_FREQUENCIES = (_with(*INDUSTRY) + "SELECT codes, count(*) AS n, (row_number() OVER "
                         "(ORDER BY count(*) DESC, codes))::INTEGER AS position FROM industries "
                         "GROUP BY codes")
+DECLARED_CODE_CONFLICTS = (_with(*INDUSTRY) + """SELECT DISTINCT f.company_id,
+       f.industry_code AS declared, coalesce(i.codes, []::VARCHAR[]) AS codes
+FROM firms f
+JOIN (SELECT DISTINCT code FROM industry_codes WHERE length(code) = 4) c
+  ON f.industry_code = c.code
+LEFT JOIN industries i ON i.company_id = f.company_id
+WHERE NOT list_contains(coalesce(i.codes, []::VARCHAR[]), f.industry_code)""")
 UNMAPPED_LEGAL_FORMS = """SELECT value AS label, count(*) AS n,
        (row_number() OVER (ORDER BY count(*) DESC, value))::INTEGER AS position
 FROM (SELECT CASE WHEN legal_form = '' THEN '-' ELSE legal_form END AS value FROM firms
@@ -592,6 +599,7 @@ BY_JOB = {
     "code_frequency": CODE_FREQUENCIES,
     "combination_frequency": CODE_SET_FREQUENCIES,
     "unmapped_labels": UNMAPPED_LEGAL_FORMS,
+    "code_conflicts": DECLARED_CODE_CONFLICTS,
     "first_holder_coverage": FIRST_HOLDER_COVERAGE,
     "holder_coverage": HOLDER_COVERAGE,
     "dictionary_coverage": DICTIONARY_COVERAGE,
