@@ -3,6 +3,7 @@
 import collections
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from firmlens.operators import cleaning, identity, landing
@@ -15,8 +16,9 @@ def _rows(df, columns):
     return collections.Counter(tuple(r[c] for c in columns) for r in df.collect())
 
 
-def test_change_merge_is_distinct_union_and_idempotent(spark, folders):
-    folder = folders["sf0.01"]
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_change_merge_is_distinct_union_and_idempotent(spark, folders, scale):
+    folder = folders[scale]
     reg = Registry.open(spark, folder)
     columns = ["company_id", *CHANGE_COLUMNS[1:]]
     landed = cleaning.validate_lines(reg.tables.landing_lines, "changeinfo").select(*CHANGE_COLUMNS)
@@ -38,8 +40,9 @@ def _latest_landed(lines):
     return {k: v[1] for k, v in best.items()}
 
 
-def test_firm_upsert_replaces_landed_ids_and_is_idempotent(spark, folders):
-    folder = folders["odd"]
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_firm_upsert_replaces_landed_ids_and_is_idempotent(spark, folders, scale):
+    folder = folders[scale]
     reg = Registry.open(spark, folder)
     latest = _latest_landed(cleaning.validate_lines(reg.tables.landing_lines, "baseinfo").collect())
     expected = collections.Counter(
