@@ -6,8 +6,7 @@ written to the shared checkpoint folder after every round, so lineage stays shor
 executor re-reads one round's table instead of recomputing the whole history.
 
 - ``ultimate_controller`` follows the majority parent by pointer doubling: O(log depth) rounds.
-- ``connected_components`` alternates the large-star and small-star steps of Kiveris et al.,
-  "Connected Components in MapReduce and Beyond" (SoCC 2014): O(log^2 n) rounds.
+- ``ownership_groups`` are the connected components of the links.
 - ``indirect_stakes`` extends simple paths one edge per round, accumulating the product of stakes.
 """
 
@@ -16,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firmlens.functions.components import connected_components
+from firmlens.functions.skew import lookup_join
 from firmlens.functions.text import pct_ratio
 from firmlens.operators.identity import resolve_keys
 from firmlens.session import materialize
@@ -115,53 +116,14 @@ def ultimate_controller(links: DataFrame) -> DataFrame:
     return result.join(firms.select(F.col("node").alias("company_id")), "company_id", "left_semi")
 
 
-def _symmetric(edges: DataFrame) -> DataFrame:
-    return edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    both = _symmetric(edges)
-    low = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    return (both.join(low, "u").filter(F.col("v") > F.col("u"))
-            .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    both = _symmetric(edges)
-    smaller = both.filter(F.col("v") <= F.col("u"))
-    low = smaller.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    members = smaller.select("u", "v").unionByName(smaller.select("u", F.col("u").alias("v")))
-    return (members.join(low, "u").filter(F.col("v") != F.col("m"))
-            .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """(node, root) where root is the smallest node of the node's component.
-
-    ``links`` has columns ``u`` and ``v``; links are undirected and self-links only add the node.
-    """
-    nodes = links.select(F.col("u").alias("node")).unionByName(
-        links.select(F.col("v").alias("node"))).distinct()
-    edges = materialize(links.filter(F.col("u") != F.col("v")).select("u", "v").distinct(),
-                        "components")
-    while True:
-        stepped = materialize(_small_star(_large_star(edges)), "components")
-        changed = (stepped.join(edges, ["u", "v"], "left_anti").limit(1).count()
-                   + edges.join(stepped, ["u", "v"], "left_anti").limit(1).count())
-        edges = stepped
-        if not changed:
-            break
-    roots = edges.groupBy(F.col("u").alias("node")).agg(F.min("v").alias("root"))
-    return (nodes.join(roots, "node", "left")
-            .select("node", F.coalesce(F.least("root", "node"), F.col("node")).alias("root")))
-
-
 def ownership_groups(links: DataFrame) -> DataFrame:
     """Each linked firm's group (smallest id in its component) and the group's size."""
     pairs = links.select(F.col("company_id").alias("u"), F.col("holder_id").alias("v"))
     components = connected_components(pairs)
     sizes = components.groupBy("root").agg(F.count(F.lit(1)).alias("size"))
-    return components.join(sizes, "root").select(
+    # One group can hold most firms, so its size is looked up map-side.
+    sizes = sizes.withColumnRenamed("root", "_root")
+    return lookup_join(components, sizes, "root", "_root", how="inner").select(
         F.col("node").alias("company_id"), F.col("root").alias("group_id"), "size")
 
 
