@@ -39,7 +39,7 @@ SKETCH_SIZE = 32
 # Estimates may lie this far below the limit, in percentage points.
 ESTIMATE_MARGIN = 35
 # Bounds of one block: members, and shingles over all members.
-BLOCK_MEMBERS = 1024
+BLOCK_MEMBERS = 2048
 BLOCK_SHINGLES = 500_000
 
 
@@ -116,7 +116,9 @@ def _union_sizes(sets: list[np.ndarray], sizes: np.ndarray, overlap: np.ndarray)
     """Size of every two members' union, as far as both sketches reach; whole sets reach all values."""
     top = np.iinfo(np.int64).max
     reach = np.array([s[-1] if n > len(s) else top for s, n in zip(sets, sizes)])
-    within = np.stack([np.searchsorted(s, reach, side="right") for s in sets])
+    within = np.empty(overlap.shape, np.float32)
+    for row, values in zip(within, sets):
+        row[:] = np.searchsorted(values, reach, side="right")
     return within + within.T - overlap
 
 
@@ -153,13 +155,15 @@ def _links_within(percent: float) -> Callable:
     return run
 
 
-def _linked(members: DataFrame, blocks_needed: Column, percent: float) -> DataFrame:
+def _linked(members: DataFrame, size: Column, percent: float) -> DataFrame:
     """(u, v) that connect the similar members of every group, two blocks at a time.
 
-    ``members`` has group, class, n_shingles and values.
+    ``members`` has group, class, n_shingles and values; ``size`` is the group's size in blocks.
     """
+    # Two blocks fit into a task, so a group of that size stays whole.
+    count = F.when(size <= 2, F.lit(1)).otherwise(F.ceil(size)).cast("long")
     block = F.pmod(F.xxhash64("class"), F.col("_blocks"))
-    met = (members.withColumn("_blocks", blocks_needed.cast("long")).withColumn("_block", block)
+    met = (members.withColumn("_blocks", count).withColumn("_block", block)
            .withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1))))
     gathered = met.groupBy("group", F.least("_block", "_other").alias("_low"),
                            F.greatest("_block", "_other").alias("_high")).agg(
@@ -212,19 +216,19 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: int = 80) -> Da
     lists = _candidate_lists(classes, estimate / 100).join(
         classes.select("class", "n_shingles", F.col("sketch").alias("values")), "class")
     clusters = connected_components(
-        _linked(lists, F.ceil(F.col("n") / BLOCK_MEMBERS), estimate))
+        _linked(lists, F.col("n") / BLOCK_MEMBERS, estimate))
 
     wanted = materialize(
         classes.drop("sketch").join(clusters, F.col("class") == F.col("node"))
         .select("doc_id", "class", "n_shingles", F.col("root").alias("group")), "shingle-clusters")
-    sizes = materialize(wanted.groupBy("group").agg(F.ceil(F.greatest(
-        F.count(F.lit(1)) / BLOCK_MEMBERS, F.sum("n_shingles") / BLOCK_SHINGLES)).alias("n")),
+    sizes = materialize(wanted.groupBy("group").agg(F.greatest(
+        F.count(F.lit(1)) / BLOCK_MEMBERS, F.sum("n_shingles") / BLOCK_SHINGLES).alias("n")),
         "shingle-clusters")
     wanted = wanted.join(sizes, "group")
     members = texts.join(wanted, "doc_id").select(
         "text", "group", "class", "n_shingles", "n").mapInArrow(
         _full_sets(width),
-        "group bigint, class bigint, n_shingles bigint, n bigint, values array<bigint>")
+        "group bigint, class bigint, n_shingles bigint, n double, values array<bigint>")
     groups = connected_components(_linked(members, F.col("n"), similarity))
 
     joined = materialize(

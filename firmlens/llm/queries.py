@@ -14,8 +14,9 @@ from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from firmlens.llm import bpe, near_dup, packing
+from firmlens.llm import bpe, chat, near_dup, packing, top_k
 from firmlens.sources.tables import read_table
 
 
@@ -51,3 +52,26 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where every piece of every document lies in training sequences of 2048 tokens."""
     return packing.pack(packing.cut_pieces(read_table(spark, folder, "documents"), tokenizer_file()))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best matches of every vector whose id is divisible by 50, among all other vectors."""
+    vectors = read_table(spark, folder, "embeddings")
+    return top_k.top_k(vectors, vectors.filter(F.col("vec_id") % 50 == 0), k=5)
+
+
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """Turns and trained texts of every conversation as read back from its training examples."""
+    examples = chat.format_conversations(conversations).withColumn(
+        "trained", F.struct("n_turns", chat.trained_text().alias("text")))
+    read = examples.groupBy("conv_id").agg(
+        chat.read_turns(F.max_by("text", "n_turns")).alias("turns"),
+        F.array_join(F.transform(F.sort_array(F.collect_list("trained")), lambda t: t["text"]), "")
+        .alias("trained"), F.sum(F.length("text")).alias("formatted_chars"))
+    written = F.array_join(F.transform("turns", lambda t: F.concat(
+        t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return read.select(
+        "conv_id", F.size("turns").cast("bigint").alias("n_turns"),
+        F.sha2(written, 256).alias("turns_sha256"),
+        F.length("trained").cast("bigint").alias("loss_chars"),
+        F.sha2("trained", 256).alias("loss_sha256"), "formatted_chars")
