@@ -13,10 +13,10 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmlens.llm import bpe, chat, near_dup, packing, top_k
+from firmlens.llm import bpe, chat, near_dup, packing, top_k, toxicity
 from firmlens.sources.tables import read_table
 
 
@@ -75,3 +75,17 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
         F.sha2(written, 256).alias("turns_sha256"),
         F.length("trained").cast("bigint").alias("loss_chars"),
         F.sha2("trained", 256).alias("loss_sha256"), "formatted_chars")
+
+
+def _remainder(modulus: int) -> Column:
+    """The CRC-32 of the document's id as text, modulo ``modulus``: splits off held-out documents."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % modulus
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, learned from the labels of documents that aren't held out."""
+    docs = read_table(spark, folder, "documents")
+    labels = read_table(spark, folder, "labels").filter(_remainder(5) != 0)
+    scored = toxicity.score(docs, toxicity.train(docs, labels))
+    return scored.select("doc_id", (_remainder(5) == 0).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -89,7 +89,7 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[at[0]:at[-1]], at - at[0]
 
 
-def _runs(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def runs(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of the runs of True values that lie within one text."""
     opens = np.zeros(len(inside) + 1, bool)
     opens[offsets] = True
@@ -102,7 +102,7 @@ def _runs(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts and ends of all words, and the index of each text's first word, then the word count."""
-    starts, ends = _runs(~IS_SPACE[data], offsets)
+    starts, ends = runs(~IS_SPACE[data], offsets)
     return starts, ends, np.searchsorted(starts, offsets)
 
 
