@@ -20,17 +20,129 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlens.llm.text_arrays import (
-    STARTS_CHARACTER, blocks, byte_values, lines, span_hashes, utf8, words,
+    blocks, byte_values, lines, ranges, span_hashes, utf8, words,
 )
 from firmlens.session import materialize
 
 
-def _text_lines(texts: pa.Array) -> tuple[np.ndarray, ...]:
-    """Of every line with words: its text, its number in it, its first and last byte and word count."""
+def _worded_lines(texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """The bytes of all texts; then of each line with words its text, start, end and word count."""
     data, offsets = utf8(texts)
     starts, ends, first = lines(data, offsets)
     begins = words(data, offsets)[0]
     count = np.searchsorted(begins, ends) - np.searchsorted(begins, starts)
-    owner = np.repeat(np.arange(len(texts)), np.diff(first))
-    kept = np.flatnonzero(count)
-    return data, offsets, owner[kept], kept - first[owner[kept]], starts[kept], ends[kept], count[kept]
+    owner, kept = np.repeat(np.arange(len(texts)), np.diff(first)), count > 0
+    return data, owner[kept], starts[kept], ends[kept], count[kept]
+
+
+def _numbered(owner: np.ndarray, texts: int) -> np.ndarray:
+    """Each line's number within its text, from 0."""
+    return ranges(np.bincount(owner, minlength=texts))
+
+
+def _line_table(min_words: int):
+    """(doc, doc_id, pos, run, lines): each line's id and how many lines from it have enough words."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in blocks(batch, "text"):
+                data, owner, starts, ends, count = _worded_lines(part.column("text"))
+                total = np.cumsum(count)
+                last = np.searchsorted(total, total - count + min_words)
+                inside = last < len(total)
+                inside[inside] = owner[last[inside]] == owner[inside]
+                length = np.where(inside, last - np.arange(len(total)) + 1, 0)
+                ids = span_hashes(byte_values(data, lower=False), starts, ends).view(np.int64)
+                at = pa.array(owner)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc").take(at), part.column("doc_id").take(at),
+                     pa.array(_numbered(owner, part.num_rows)), pa.array(ids), pa.array(length)],
+                    ["doc", "doc_id", "pos", "run", "lines"])
+    return run
+
+
+def _repeated(runs: DataFrame) -> DataFrame:
+    """The rows of ``runs`` whose run occurs more than once."""
+    # Both sides are read from tables, so adaptive execution can split a very common run over tasks.
+    runs = materialize(runs, "line-runs")
+    often = materialize(runs.groupBy("run").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1"),
+                        "line-runs")
+    return runs.join(often.select("run"), "run")
+
+
+def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
+    """(doc, pos, lines) of every passage of at least ``min_words`` words that an earlier one equals.
+
+    ``docs`` has doc (an id of the row), doc_id and text; earlier means a smaller doc_id, then an
+    earlier line. Lines without words don't count.
+    """
+    order = F.struct("doc_id", "doc", "pos")
+    table = docs.select("doc", "doc_id", "text").mapInArrow(
+        _line_table(min_words), "doc bigint, doc_id bigint, pos bigint, run bigint, lines bigint")
+    # Rows that are the same in id and text are one document here.
+    runs = materialize(_repeated(table).dropDuplicates(["doc", "pos"]), "line-runs")
+    width, found = 1, None
+    while True:
+        # A run of up to twice the width is known by the runs at its two ends.
+        starts = runs.filter(F.col("lines").between(width, 2 * width - 1))
+        ends = runs.select("doc", F.col("pos").alias("_end"), F.col("run").alias("_last"))
+        passages = starts.withColumn("_end", F.col("pos") + F.col("lines") - width).join(
+            ends, ["doc", "_end"]).select(
+            "doc", "doc_id", "pos", "lines", F.xxhash64("lines", "run", "_last").alias("run"))
+        found = passages if found is None else found.unionByName(passages)
+        if not runs.filter(F.col("lines") >= 2 * width).limit(1).count():
+            break
+        after = runs.select("doc", (F.col("pos") - width).alias("pos"), F.col("run").alias("_next"))
+        runs = materialize(_repeated(runs.join(after, ["doc", "pos"]).select(
+            "doc", "doc_id", "pos", F.xxhash64("run", "_next").alias("run"), "lines")), "line-runs")
+        width *= 2
+    found = materialize(found, "passages")
+    first = materialize(found.groupBy("run").agg(F.min(order).alias("_first"), F.count(F.lit(1)).alias("_n"))
+                        .filter("_n > 1"), "passages")
+    return found.join(first, "run").filter(order != F.col("_first")).select("doc", "pos", "lines")
+
+
+def _without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts without the lines that their deletions cover."""
+    for batch in batches:
+        texts, removed = [], []
+        for text, cuts in zip(batch.column("text"), batch.column("_cuts")):
+            if not cuts.is_valid:
+                texts.append(text.as_py())
+                removed.append(0)
+                continue
+            data, _, starts, ends, _ = _worded_lines(pa.array([text.as_py()], pa.string()))
+            change = np.zeros(len(starts) + 1, np.int64)
+            np.add.at(change, cuts.values.field(0).to_numpy(), 1)
+            np.add.at(change, cuts.values.field(0).to_numpy() + cuts.values.field(1).to_numpy(), -1)
+            gone = np.cumsum(change)[:-1] > 0
+            keep = np.ones(len(data) + 1, bool)
+            for start, end in zip(starts[gone], ends[gone]):
+                keep[start:end + 1] = False  # with its line break
+            texts.append(data[keep[:-1]].tobytes().decode())
+            removed.append(int(gone.sum()))
+        names = batch.schema.names
+        columns = [pa.array(texts, pa.string()) if name == "text" else batch.column(name)
+                   for name in names if name != "_cuts"]
+        yield pa.RecordBatch.from_arrays([*columns, pa.array(removed, pa.int64())],
+                                         [*(n for n in names if n != "_cuts"), "removed_lines"])
+
+
+def delete_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
+    """``docs`` without the later copies of repeated passages, and how many lines each text lost.
+
+    Takes doc_id and text and keeps all other columns; a column named removed_lines is replaced. Null
+    and empty texts stay as they are. A text of which every line is a copy becomes empty. Rows with
+    equal doc_id and text are treated alike.
+    """
+    others = [name for name in docs.columns if name != "removed_lines"]
+    # The row's id is computed where it is needed, so no name is taken from the input's columns.
+    row_id = F.xxhash64(F.col("doc_id"), F.col("text"))
+    cuts = repeated_passages(docs.select(
+        row_id.alias("doc"), F.col("doc_id").cast("bigint").alias("doc_id"), "text"), min_words)
+    cuts = materialize(cuts.groupBy("doc").agg(F.collect_list(F.struct("pos", "lines")).alias("_cuts"))
+                       .select(F.col("doc").alias("_doc"), "_cuts"), "passages")
+    texts = docs.select(*others)
+    joined = texts.join(cuts, row_id == cuts["_doc"], "left").select(
+        *[texts[name] for name in others], cuts["_cuts"])
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in texts.dtypes)
+    return joined.mapInArrow(_without_lines, f"{schema}, removed_lines bigint")

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmlens.llm import bpe, chat, near_dup, packing, top_k, toxicity
+from firmlens.llm import bpe, chat, line_dedup, near_dup, packing, top_k, toxicity
 from firmlens.sources.tables import read_table
 
 
@@ -89,3 +89,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = toxicity.score(docs, toxicity.train(docs, labels))
     return scored.select("doc_id", (_remainder(5) == 0).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the later copies of passages of 50 words or more."""
+    return line_dedup.delete_repeated_lines(read_table(spark, folder, "documents")).select(
+        "doc_id", "removed_lines", "text")
