@@ -12,11 +12,13 @@ import os
 from collections.abc import Iterator
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmlens.llm import bpe, chat, line_dedup, near_dup, packing, top_k, toxicity
+from firmlens.llm import bpe, chat, language_model, line_dedup, near_dup, packing, top_k, toxicity
+from firmlens.llm.text_arrays import blocks, sums
 from firmlens.sources.tables import read_table
 
 
@@ -95,3 +97,30 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the later copies of passages of 50 words or more."""
     return line_dedup.delete_repeated_lines(read_table(spark, folder, "documents")).select(
         "doc_id", "removed_lines", "text")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability under a word model and a unigram model of the other documents."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    model = language_model.train(docs.filter(_remainder(7) != 2), language_model.word_events)
+    train_tokens = model.tokens + model.ends
+    kinds = model.distinct + (model.ends > 0)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in blocks(batch, "text"):
+                contexts, symbols, which, first = model.events(part)
+                score, n = language_model.score_block(model, part)
+                # A word is the context of the next token, so its total as a context is its count.
+                count, = model.look_up(model.pairs, "context", symbols, "total")
+                count[symbols == language_model.END] = model.ends
+                base = np.log10((count + 1) / (train_tokens + kinds + 1))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), pa.array(n), pa.array(sums((count > 0)[which], first)),
+                     pa.array(sums(base[which], first)), pa.array(score)],
+                    ["doc_id", "n_tokens", "n_known", "base_score", "score"])
+
+    return docs.mapInArrow(run, "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, "
+                           "score double").select(
+        "doc_id", (_remainder(7) == 2).alias("held_out"), "n_tokens", "n_known",
+        F.lit(train_tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
