@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmlens.llm import bpe, chat, language_model, line_dedup, near_dup, packing, top_k, toxicity
+from firmlens.llm import bpe, chat, language_model, line_dedup, near_dup, packing, quality, top_k, toxicity
 from firmlens.llm.text_arrays import blocks, sums
 from firmlens.sources.tables import read_table
 
@@ -124,3 +124,10 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
                            "score double").select(
         "doc_id", (_remainder(7) == 2).alias("held_out"), "n_tokens", "n_known",
         F.lit(train_tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text statistics and whether the quality rules keep it."""
+    return quality.judge(read_table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+        "kept", "perplexity")
