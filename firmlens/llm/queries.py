@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmlens.llm import bpe, chat, language_model, line_dedup, near_dup, packing, quality, top_k, toxicity
+from firmlens.llm import bpe, chat, language_model, line_dedup, near_dup, packing, pii, quality, top_k, toxicity
 from firmlens.llm.text_arrays import blocks, sums
 from firmlens.sources.tables import read_table
 
@@ -131,3 +131,27 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return quality.judge(read_table(spark, folder, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         "kept", "perplexity")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """The spans of personal data in every document: those of the rules, and all."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    tagger = pii.train(docs)
+
+    def written(spans: list[pii.Span]) -> str:
+        return ",".join(f"{pii.KINDS[kind]}:{start}:{end}" for start, kind, end in spans)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in blocks(batch, "text"):
+                found = pii.find_spans([t or "" for t in part.column("text").to_pylist()], tagger)
+                counts = [pa.array([sum(s[1] == kind for s in base) for base, _ in found], pa.int64())
+                          for kind in range(len(pii.KINDS))]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), *counts,
+                     pa.array([hashlib.sha256(written(base).encode()).hexdigest() for base, _ in found]),
+                     pa.array([written(spans) for _, spans in found], pa.string())],
+                    ["doc_id", "n_email", "n_ip", "n_card", "n_phone", "base_sha256", "spans"])
+
+    return docs.mapInArrow(run, "doc_id bigint, n_email bigint, n_ip bigint, n_card bigint, "
+                           "n_phone bigint, base_sha256 string, spans string")
