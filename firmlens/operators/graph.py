@@ -83,16 +83,17 @@ def _walk(nodes: DataFrame, parents: DataFrame, stop_at_cycles: bool) -> DataFra
     return state
 
 
-def ultimate_controller(links: DataFrame) -> DataFrame:
-    """Each firm's ultimate controlling firm and the number of steps to it.
+def ultimate_controller(links: DataFrame, companies: DataFrame) -> DataFrame:
+    """The ultimate controlling firm of each company_id in ``companies`` and the number of steps to it.
 
-    Firms are the company ids of ``links``. Depth 0 means the firm has no majority parent and
+    A company need not occur in ``links``. Depth 0 means the firm has no majority parent and
     controls itself. A path that enters a cycle gives controller NULL and, as depth, the number of
     distinct firms on the path.
     """
     parents = majority_parents(links)
-    firms = links.select(F.col("company_id").alias("node")).distinct()
-    nodes = firms.unionByName(parents.select(F.col("parent").alias("node"))).distinct()
+    firms = companies.select(F.col("company_id").alias("node")).distinct()
+    nodes = firms.unionByName(parents.select("node")).unionByName(
+        parents.select(F.col("parent").alias("node"))).distinct()
     walked = _walk(nodes, parents, stop_at_cycles=True)
 
     cyclic = walked.filter(~F.col("done"))

@@ -465,7 +465,8 @@ def stage_counts(spark, folder):
 
 def ultimate_controller(spark, folder):
     """Each firm's ultimate controlling firm through majority corporate shareholders."""
-    return graph.ultimate_controller(_reg(spark, folder).links())
+    registry = _reg(spark, folder)
+    return graph.ultimate_controller(registry.links(), registry.resolved_holdings())
 
 
 def ownership_groups(spark, folder):

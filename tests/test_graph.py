@@ -8,7 +8,7 @@ from firmlens.operators import graph
 from firmlens.plans.registry import Registry
 
 
-def _controller_brute(links):
+def _controller_brute(links, companies):
     """Follow majority parents in plain Python: (company_id) -> (controller, depth)."""
     best = {}
     for company, holder, pct in links:
@@ -18,7 +18,7 @@ def _controller_brute(links):
                 best[company] = (pct, holder)
     parent = {company: holder for company, (_, holder) in best.items()}
     result = {}
-    for company in {c for c, _, _ in links}:
+    for company in companies:
         seen, node = [company], company
         while node in parent:
             node = parent[node]
@@ -95,8 +95,11 @@ def _with_pct(df):
 
 def test_controller_on_made_up_links(spark):
     links = _small(spark)
-    got = {r.company_id: (r.controller, r.depth) for r in graph.ultimate_controller(links).collect()}
-    assert got == _controller_brute(_with_pct(links))
+    # A firm whose holders are all persons has no links.
+    companies = links.select("company_id").union(spark.createDataFrame([("alone",)], "company_id string"))
+    got = {r.company_id: (r.controller, r.depth) for r in graph.ultimate_controller(links, companies).collect()}
+    assert got == _controller_brute(_with_pct(links), {r.company_id for r in companies.collect()})
+    assert got["alone"] == ("alone", 0)
     assert got["a"] == ("c", 2) and got["e"] == ("f", 1) and got["z"] == (None, 3)
     assert got["x"] == (None, 2) and got["s"] == (None, 1)
 
@@ -117,11 +120,12 @@ def test_stakes_on_made_up_links(spark):
 
 
 def test_graph_jobs_match_brute_force_on_tables(spark, folders):
-    links = Registry.open(spark, folders["sf0.01"]).links()
+    registry = Registry.open(spark, folders["sf0.01"])
+    links, companies = registry.links(), registry.resolved_holdings().select("company_id").distinct()
     rows = _with_pct(links)
     controller = {r.company_id: (r.controller, r.depth)
-                  for r in graph.ultimate_controller(links).collect()}
-    assert controller == _controller_brute(rows)
+                  for r in graph.ultimate_controller(links, companies).collect()}
+    assert controller == _controller_brute(rows, {r.company_id for r in companies.collect()})
     groups = {r.company_id: (r.group_id, r.size) for r in graph.ownership_groups(links).collect()}
     assert groups == _groups_brute([(c, h) for c, h, _ in rows])
     stakes = {(r.holder_id, r.company_id): r.stake for r in graph.indirect_stakes(links).collect()}
