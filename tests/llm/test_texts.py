@@ -1,6 +1,5 @@
 """Encoding, formatting, packing and personal data: exact round trips on small made-up texts."""
 
-import os
 import random
 import re
 
