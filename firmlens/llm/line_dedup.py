@@ -4,10 +4,10 @@ A document is a sequence of line ids, one for each line that has words. Distribu
 sorts its suffixes into groups with a common prefix: knowing the groups for runs of w lines, one join
 and one aggregate give those for runs of 2w. Only runs that repeat go on, so the tables shrink.
 
-A passage is the shortest run of lines from a given line on that has enough words. All lines from
-which the same passage starts are an interval of the suffix array whose common prefix is at least that
-long. The first of them stays and the later ones are deleted; the passages of a longer repeated run
-overlap, so together they delete all of it.
+A passage is the shortest run of lines with enough words from a given line on, or back from a given line.
+All lines from which the same passage starts are an interval of the suffix array whose common prefix is
+at least that long. The first of them stays and the later ones are deleted. Every line of a longer
+repeated run begins or ends a passage within the run, or lies inside one, so together they delete all of it.
 """
 
 from __future__ import annotations
@@ -41,21 +41,25 @@ def _numbered(owner: np.ndarray, texts: int) -> np.ndarray:
 
 
 def _line_table(min_words: int):
-    """(doc, doc_id, pos, run, lines): each line's id and how many lines from it have enough words."""
+    """(doc, doc_id, pos, run, lines): each line's id and the lengths of the passages that start there."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in blocks(batch, "text"):
                 data, owner, starts, ends, count = _worded_lines(part.column("text"))
-                total = np.cumsum(count)
+                total, line = np.cumsum(count), np.arange(len(count))
                 last = np.searchsorted(total, total - count + min_words)
-                inside = last < len(total)
-                inside[inside] = owner[last[inside]] == owner[inside]
-                length = np.where(inside, last - np.arange(len(total)) + 1, 0)
+                start = np.searchsorted(total - count, total - min_words, side="right") - 1
+                start, last = np.concatenate([line, start]), np.concatenate([last, line])
+                inside = (start >= 0) & (last < len(line))
+                inside[inside] = owner[start[inside]] == owner[last[inside]]
+                start, last = np.unique(np.stack([start[inside], last[inside]]), axis=1)
+                lengths = pa.ListArray.from_arrays(
+                    np.searchsorted(start, np.arange(len(line) + 1)).astype(np.int32), last - start + 1)
                 ids = span_hashes(byte_values(data, lower=False), starts, ends).view(np.int64)
                 at = pa.array(owner)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc").take(at), part.column("doc_id").take(at),
-                     pa.array(_numbered(owner, part.num_rows)), pa.array(ids), pa.array(length)],
+                     pa.array(_numbered(owner, part.num_rows)), pa.array(ids), lengths],
                     ["doc", "doc_id", "pos", "run", "lines"])
     return run
 
@@ -77,19 +81,20 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """
     order = F.struct("doc_id", "doc", "pos")
     table = docs.select("doc", "doc_id", "text").mapInArrow(
-        _line_table(min_words), "doc bigint, doc_id bigint, pos bigint, run bigint, lines bigint")
+        _line_table(min_words), "doc bigint, doc_id bigint, pos bigint, run bigint, lines array<bigint>")
     # Rows that are the same in id and text are one document here.
     runs = materialize(_repeated(table).dropDuplicates(["doc", "pos"]), "line-runs")
     width, found = 1, None
     while True:
         # A run of up to twice the width is known by the runs at its two ends.
-        starts = runs.filter(F.col("lines").between(width, 2 * width - 1))
+        starts = runs.withColumn("lines", F.explode("lines")).filter(
+            F.col("lines").between(width, 2 * width - 1))
         ends = runs.select("doc", F.col("pos").alias("_end"), F.col("run").alias("_last"))
         passages = starts.withColumn("_end", F.col("pos") + F.col("lines") - width).join(
             ends, ["doc", "_end"]).select(
             "doc", "doc_id", "pos", "lines", F.xxhash64("lines", "run", "_last").alias("run"))
         found = passages if found is None else found.unionByName(passages)
-        if not runs.filter(F.col("lines") >= 2 * width).limit(1).count():
+        if not runs.filter(F.array_max("lines") >= 2 * width).limit(1).count():
             break
         after = runs.select("doc", (F.col("pos") - width).alias("pos"), F.col("run").alias("_next"))
         runs = materialize(_repeated(runs.join(after, ["doc", "pos"]).select(

@@ -73,13 +73,20 @@ def test_later_copies_of_passages_are_deleted(spark):
                     passage = tuple(kept[start:end])
                     gone |= set(range(start, end)) if passage in seen else set()
                     seen.add(passage)
-                    break
         wanted[doc_id] = [line for i, line in enumerate(kept) if i not in gone]
     found = line_dedup.delete_repeated_lines(
         spark.createDataFrame(rows, "doc_id bigint, text string"), min_words=12).collect()
     assert {r.doc_id: [x for x in (r.text or "").split("\n") if WORD.search(x)] for r in found} == wanted
 
 
+def test_the_short_end_of_a_repeated_passage_is_deleted(spark):
+    draw = random.Random(8)
+    long, short = _sentence(draw, 60), _sentence(draw, 30)
+    rows = [(i, "\n".join([_sentence(draw, 9), long, short, _sentence(draw, 9)])) for i in range(3)]
+    found = line_dedup.delete_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.doc_id: r.removed_lines for r in found} == {0: 0, 1: 2, 2: 2}
+
+
 def test_top_k_with_ties_and_bad_vectors(spark):
     draw = np.random.default_rng(2)
     vectors = [(i, draw.normal(0, 0.2, 4).tolist()) for i in range(120)]
