@@ -132,6 +132,17 @@ def test_quality_statistics_and_bands(spark):
     assert tuple(found[202])[1:6] == (0, 0, 0, 0, 0) and found[202].base_failed
 
 
+def test_common_junk_stays_hard_to_predict(spark):
+    draw = random.Random(10)
+    # Made-up junk: a tenth of the texts has ### behind every word.
+    rows = [(i, _sentence(draw, 80).replace(" ", " ### " if i % 10 == 0 else " "), "en") for i in range(400)]
+    found = {r.doc_id: r for r in quality.judge(spark.createDataFrame(
+        rows, "doc_id bigint, text string, lang string")).collect()}
+    assert not any(found[i].kept for i in range(0, 400, 10))
+    assert min(found[i].perplexity for i in range(0, 400, 10)) > max(
+        found[i].perplexity for i in range(400) if i % 10)
+
+
 def test_toxicity_on_held_out_texts(spark):
     draw = random.Random(4)
     # Made-up insults, in no built-in list, mark the toxic texts; a few labels are wrong.
