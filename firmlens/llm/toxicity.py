@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firmlens.llm.near_dup import near_duplicates
 from firmlens.llm.text_arrays import blocks, byte_values, runs, span_hashes, utf8
 
 INSULTS = (
@@ -128,9 +129,12 @@ def fit_linear(votes_: np.ndarray, targets: np.ndarray, seeds: int, rounds: int
 def _mined_entries(sample: DataFrame) -> np.ndarray:
     """Hashes of the words and stems that labelled texts show to be used mainly in toxic ones.
 
-    Copies of one text would make all its words look toxic, so one text of each opening counts.
+    Copies of one text would make all its words look toxic, so of each group of near-duplicates one
+    text with each label counts.
     """
-    different = sample.dropDuplicates(["opening"]).persist()
+    groups = near_duplicates(sample).select(F.col("doc_id").alias("_id"), "component_id").dropDuplicates(["_id"])
+    different = sample.join(groups, F.col("doc_id") == F.col("_id")).dropDuplicates(
+        ["component_id", "toxic"]).persist()
     toxic = different.filter("toxic = 1")
 
     def counted(texts: DataFrame, among: np.ndarray | None) -> DataFrame:
@@ -170,7 +174,7 @@ def train(docs: DataFrame, labels: DataFrame, max_texts: int = TRAINING_TEXTS) -
     sample = (docs.select("doc_id", "text").filter("text is not null")
               .join(F.broadcast(chosen), "doc_id")).persist()
     insults = next(word_entries(pa.array(INSULTS)))[1]
-    mined = _mined_entries(sample.withColumn("opening", F.xxhash64(F.substring("text", 1, 40))))
+    mined = _mined_entries(sample)
     entries = np.concatenate([insults, mined[~np.isin(mined, insults)]])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

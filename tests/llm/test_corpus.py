@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -156,3 +157,16 @@ def test_toxicity_on_held_out_texts(spark):
     assert scores[400] < 0.5 and scores[401] < 0.5
     unlabelled = toxicity.train(docs, labels.limit(0))
     assert unlabelled.score(docs.select("text").limit(1).toArrow()["text"].combine_chunks())[0] < 0.5
+
+
+def test_toxic_words_behind_a_common_header_are_learned(spark):
+    draw = random.Random(6)
+    # Made-up insults behind a made-up header that all toxic texts share.
+    rows = [(i, ("From the comment section of the daily paper: " if i % 4 == 0 else "") + _sentence(draw, 40)
+             + (" grumblefrotz" if i % 8 == 0 else " snarkwibble" if i % 4 == 0 else "")) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id bigint, toxic int")
+    entries = toxicity.train(docs, labels).entries
+    for word in ("grumblefrotz", "snarkwibble"):
+        own = np.concatenate([h for _, h in toxicity.word_entries(pa.array([word]))])
+        assert np.isin(own, entries).any()
