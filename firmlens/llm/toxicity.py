@@ -33,9 +33,10 @@ PATTERNS = (
     r"(?i)\b(shut up|go to hell|drop dead|get lost)\b",
     r"(?i)\b(hate|despise) (you|them|all of you)\b",
 )
-# Labelled texts the model is fitted on at most, and mined words and stems at most.
+# Labelled texts the model is fitted on at most.
 TRAINING_TEXTS = 20_000
-MINED_ENTRIES = 200
+# Toxic texts that a mined word or stem is in at least.
+LEAST_TEXTS = 3
 # Lengths in bytes of the stems; 0 stands for the whole word.
 STEMS = (0, 4, 5, 6, 7, 8, 9, 10)
 
@@ -130,36 +131,50 @@ def _mined_entries(sample: DataFrame) -> np.ndarray:
     """Hashes of the words and stems that labelled texts show to be used mainly in toxic ones.
 
     Copies of one text would make all its words look toxic, so of each group of near-duplicates one
-    text with each label counts.
+    text with each label counts. An entry is taken if chance alone would hardly give any entry that much
+    evidence, however rare it is. Of entries that occur in the same texts the longest stem is taken, or
+    else the word.
     """
     groups = near_duplicates(sample).select(F.col("doc_id").alias("_id"), "component_id").dropDuplicates(["_id"])
     different = sample.join(groups, F.col("doc_id") == F.col("_id")).dropDuplicates(
         ["component_id", "toxic"]).persist()
-    toxic = different.filter("toxic = 1")
-
-    def counted(texts: DataFrame, among: np.ndarray | None) -> DataFrame:
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for part in blocks(batch, "text"):
-                    owner, hashes = map(np.concatenate, zip(*word_entries(part.column("text"))))
-                    if among is not None:
-                        known = np.isin(hashes, among)
-                        owner, hashes = owner[known], hashes[known]
-                    once = np.unique(np.stack([owner.astype(np.uint64), hashes]), axis=1)[1]
-                    entries, n = np.unique(once, return_counts=True)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in blocks(batch, "text"):
+                toxic = part.column("toxic").to_numpy().astype(np.int64)
+                texts = part.column("key").to_numpy()
+                for length, (owner, hashes) in zip(STEMS, word_entries(part.column("text"))):
+                    if not len(hashes):
+                        continue
+                    hashes, owner = np.unique(np.stack([hashes, owner.astype(np.uint64)]), axis=1)
+                    owner = owner.astype(np.int64)
+                    entries, first, n = np.unique(hashes, return_index=True, return_counts=True)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(entries.view(np.int64)), pa.array(n)], ["entry", "n"])
-        return texts.select("text").mapInArrow(run, "entry bigint, n bigint").groupBy("entry").agg(
-            F.sum("n").alias("n"))
-
-    # Every text adds a bounded number of frequent entries, so few can be this frequent.
-    least = max(3, toxic.count() // 50)
-    frequent = {r["entry"]: r["n"] for r in counted(toxic, None).filter(F.col("n") >= least).collect()}
-    among = np.array(list(frequent), np.int64).view(np.uint64)
-    everywhere = {r["entry"]: r["n"] for r in counted(different, among).collect()}
+                        [pa.array(entries.view(np.int64)), pa.array(n), pa.array(np.add.reduceat(toxic[owner], first)),
+                         pa.array(np.bitwise_xor.reduceat(texts[owner], first)),
+                         pa.array(np.full(len(n), length))], ["entry", "n", "bad", "texts", "length"])
+
+    share = different.agg(F.avg("toxic")).first()[0] or 0.0
+    if not 0 < share < 1:
+        different.unpersist()
+        return np.zeros(0, np.uint64)
+    counted = different.select("toxic", "text", F.xxhash64("doc_id", "text").alias("key")).mapInArrow(
+        run, "entry bigint, n bigint, bad bigint, texts bigint, length bigint").groupBy("entry").agg(
+        F.sum("n").alias("n"), F.sum("bad").alias("bad"), F.bit_xor("texts").alias("texts"),
+        F.max("length").alias("length")).filter(F.col("bad") >= LEAST_TEXTS)
+    # Equal sets of texts have equal sums of their keys.
+    groups = counted.groupBy("n", "bad", "texts").agg(
+        F.max_by("entry", F.struct("length", "entry")).alias("entry")).persist()
+    n, bad = F.col("n"), F.col("bad")
+    # The log-likelihood ratio of the entry's own share of toxic texts to the share among all texts.
+    evidence = bad * F.log(bad / n / share) + F.when(
+        n > bad, (n - bad) * F.log((n - bad) / n / (1 - share))).otherwise(0.0)
+    telling = groups.filter((bad >= 0.85 * n) & (evidence > float(np.log(max(groups.count(), 1)))))
+    mined = np.array(sorted(r["entry"] for r in telling.select("entry").collect()), np.int64)
+    groups.unpersist()
     different.unpersist()
-    telling = [(n, e) for e, n in frequent.items() if n >= 0.85 * everywhere[e]]
-    return np.array([e for _, e in sorted(telling, reverse=True)[:MINED_ENTRIES]], np.int64).view(np.uint64)
+    return mined.view(np.uint64)
 
 
 def train(docs: DataFrame, labels: DataFrame, max_texts: int = TRAINING_TEXTS) -> ToxicityModel:

@@ -170,3 +170,16 @@ def test_toxic_words_behind_a_common_header_are_learned(spark):
     for word in ("grumblefrotz", "snarkwibble"):
         own = np.concatenate([h for _, h in toxicity.word_entries(pa.array([word]))])
         assert np.isin(own, entries).any()
+
+
+def test_rare_toxic_words_are_learned(spark):
+    draw = random.Random(7)
+    # Made-up insults; the second is in one of a hundred toxic texts.
+    rows = [(i, _sentence(draw, 30) + ("" if i % 4 else " snarkwibble" if i % 400 == 0 else " grumblefrotz"))
+            for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(4000)], "doc_id bigint, toxic int")
+    entries = toxicity.train(docs, labels).entries
+    for word in ("grumblefrotz", "snarkwibble"):
+        own = np.concatenate([h for _, h in toxicity.word_entries(pa.array([word]))])
+        assert np.isin(own, entries).sum() == 1
