@@ -17,7 +17,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmlens.llm import bpe, chat, language_model, line_dedup, near_dup, packing, pii, quality, top_k, toxicity
+from firmlens.llm import (
+    bpe, chat, language_model, license_scan, line_dedup, near_dup, packing, pii, quality, top_k, toxicity,
+)
 from firmlens.llm.text_arrays import blocks, sums
 from firmlens.sources.tables import read_table
 
@@ -155,3 +157,17 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
     return docs.mapInArrow(run, "doc_id bigint, n_email bigint, n_ip bigint, n_card bigint, "
                            "n_phone bigint, base_sha256 string, spans string")
+
+
+def license_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """The licenses and rights statements of every document, and where the best-known phrases stand."""
+    found = license_scan.scan(read_table(spark, folder, "documents"))
+    phrases, labels = F.col("phrases.label"), F.col("detections.label")
+    return found.select(
+        "doc_id", "n_words", F.size("phrases").cast("bigint").alias("n_base"),
+        F.array_min("phrases.word").alias("first_word"), F.array_max("phrases.word").alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct(phrases)), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union(phrases, labels)), ",").alias("labels"),
+        # A phrase alone is weaker evidence than any notice.
+        F.greatest(F.coalesce(F.array_max("detections.confidence"), F.lit(0.0)),
+                   F.when(F.size("phrases") > 0, 0.5).otherwise(0.0)).alias("score"))

@@ -25,6 +25,10 @@ _LENGTH_FACTOR = np.uint64(0xD1342543DE82EF95)
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
+# Letters and digits; every character beyond ASCII counts as a letter.
+IS_ALPHANUMERIC = np.arange(256) >= 0x80
+IS_ALPHANUMERIC[[*b"0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"]] = True
+
 # Bytes that start a UTF-8 character; counting them counts code points.
 STARTS_CHARACTER = (np.arange(256) & 0xC0) != 0x80
 
@@ -106,6 +110,12 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return starts, ends, np.searchsorted(starts, offsets)
 
 
+def terms(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """As ``words``, for the longest runs of letters and digits: punctuation separates them too."""
+    starts, ends = runs(IS_ALPHANUMERIC[data], offsets)
+    return starts, ends, np.searchsorted(starts, offsets)
+
+
 def lines(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     r"""Starts and ends of the \n-split lines, and the index of each text's first line, then the count.
 
