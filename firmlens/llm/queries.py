@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlens.llm import (
-    bpe, chat, language_model, license_scan, line_dedup, near_dup, packing, pii, quality, top_k, toxicity,
+    bpe, chat, language_model, license_scan, line_dedup, near_dup, packing, pii, quality,
+    ranked_search, top_k, toxicity,
 )
 from firmlens.llm.text_arrays import blocks, sums
 from firmlens.sources.tables import read_table
@@ -171,3 +172,8 @@ def license_statements(spark: SparkSession, folder: str) -> DataFrame:
         # A phrase alone is weaker evidence than any notice.
         F.greatest(F.coalesce(F.array_max("detections.confidence"), F.lit(0.0)),
                    F.when(F.size("phrases") > 0, 0.5).otherwise(0.0)).alias("score"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return ranked_search.search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), k=50)
