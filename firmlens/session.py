@@ -100,3 +100,24 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     path = new_work_folder(spark, label)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+class WrittenState:
+    """The state of an iteration, written each round by ``replace``, which deletes the round before.
+
+    Only tables that this object wrote itself are deleted. So an iteration needs room for two rounds, not
+    for all, and nothing may read an older round later.
+    """
+
+    def __init__(self, label: str):
+        self._label = label
+        self._path: str | None = None
+
+    def replace(self, df: DataFrame) -> DataFrame:
+        spark = df.sparkSession
+        before, self._path = self._path, new_work_folder(spark, self._label)
+        df.write.parquet(self._path)
+        if before:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(before)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        return spark.read.parquet(self._path)
