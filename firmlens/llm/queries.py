@@ -17,11 +17,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firmlens.functions.skew import lookup_join
 from firmlens.llm import (
     bpe, chat, language_model, license_scan, line_dedup, near_dup, packing, pii, quality,
-    ranked_search, top_k, toxicity,
+    ranked_search, top_k, toxicity, vector_codes,
 )
 from firmlens.llm.text_arrays import blocks, sums
+from firmlens.session import materialize
 from firmlens.sources.tables import read_table
 
 
@@ -177,3 +179,17 @@ def license_statements(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
     """The 50 documents that match each benchmark item best."""
     return ranked_search.search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), k=50)
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's code and its error, the error of all vectors with its label, and the codebooks' digest."""
+    coded, codebooks = vector_codes.compress(read_table(spark, folder, "embeddings"))
+    # Null is a label of its own.
+    coded = materialize(coded.withColumn("label", F.coalesce(
+        F.concat(F.lit("="), F.col("label").cast("string")), F.lit(""))), "vector-codes")
+    totals = coded.groupBy(F.col("label").alias("_label")).agg(F.sum(F.col("error").cast("decimal(38,0)")).alias("total"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.reshape(-1).tolist())).encode()).hexdigest()
+    return lookup_join(coded, totals, "label", "_label").select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error",
+        F.least("total", F.lit(vector_codes.MAX_ERROR)).cast("bigint").alias("label_error"),
+        F.lit(digest).alias("codebooks_sha256"))
