@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmlens.functions.dictionaries import broadcast_if_bounded
 from firmlens.functions.skew import lookup_join
 
 
@@ -25,7 +24,7 @@ def list_labels(type_lists: DataFrame, list_name: str) -> DataFrame:
 
 def keep_listed(df: DataFrame, col: str, labels: DataFrame) -> DataFrame:
     """Rows whose ``col`` equals a label exactly; a label listed twice does not duplicate rows."""
-    listed = broadcast_if_bounded(labels.select(F.col("label").alias("_label")).distinct())
+    listed = labels.select(F.col("label").alias("_label")).distinct()
     return df.join(listed, df[col] == listed["_label"], "left_semi")
 
 

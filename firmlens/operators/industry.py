@@ -4,9 +4,10 @@ A scope is split into phrases. Each phrase gets at most one code: an exact dicti
 raw phrase first, else the best keyword contained in its normalized form. Preference among
 candidates is longest code (the most specific level), then longest term, then smallest code.
 
-The dictionaries have a fixed size. The exact dictionary is reduced to one code per term and
-broadcast into a hash join; the keyword dictionary is attached to every row as one sorted array,
-so the first contained entry is the preferred one and no shuffle is needed.
+Firms share most of their phrases. So every distinct phrase is classified once, keywords are found by an
+equi-join with the phrase's substrings (``functions.substrings``), and the result is written and joined
+back to the rows. Both sides of that join come from a scan, so adaptive execution can split the rows of
+a very common phrase over tasks, and dictionaries may have any size.
 """
 
 from __future__ import annotations
@@ -14,10 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmlens.functions.dictionaries import (
-    attach_sorted_dictionary, broadcast_if_bounded, first_entry,
-)
+from firmlens.functions.substrings import containing
 from firmlens.functions.text import normalize_phrase
+from firmlens.session import materialize
 
 FULL_WIDTH_SEMICOLON = "；"
 # Separators of the industry taxonomy's descriptions.
@@ -86,70 +86,65 @@ def keyword_dictionary(scope_terms: DataFrame) -> DataFrame:
     )
 
 
-def _preference(code="code", term="term"):
-    """Sort key that puts the preferred (code, term) first."""
-    return [-F.char_length(code), -F.char_length(term), F.col(code)]
-
-
 def exact_lookup(exact: DataFrame) -> DataFrame:
     """One code per exact term: the longest code, then the smallest."""
     best = F.min(F.struct(-F.char_length("code"), F.col("code"))).getField("code")
     return exact.groupBy("term").agg(best.alias("code"))
 
 
-def match_exact(phrases: DataFrame, exact: DataFrame, out: str = "code") -> DataFrame:
-    """Phrase rows whose raw text equals an exact term, with the preferred code."""
-    lookup = broadcast_if_bounded(
-        exact_lookup(exact).select(F.col("term").alias("_term"), F.col("code").alias(out)))
-    return phrases.join(lookup, phrases["phrase"] == lookup["_term"]).drop("_term")
+def keyword_lookup(texts: DataFrame, keywords: DataFrame) -> DataFrame:
+    """(phrase, code) for the distinct ``phrase`` values whose normalized form contains a keyword.
+
+    The longest code wins, then the longest keyword, then the smallest code.
+    """
+    hits = containing(texts.select("phrase", normalize_phrase("phrase").alias("_normalized")), "_normalized",
+                      keywords, "term")
+    best = F.min(F.struct(-F.char_length("code"), -F.char_length("term"), F.col("code"))).getField("code")
+    return hits.groupBy("phrase").agg(best.alias("code"))
+
+
+def _distinct_phrases(phrases: DataFrame) -> DataFrame:
+    return phrases.select("phrase").distinct()
+
 
+def _joined_back(phrases: DataFrame, by_phrase: DataFrame, how: str = "inner") -> DataFrame:
+    """The phrase rows with what ``by_phrase`` says about each distinct phrase."""
+    found = materialize(by_phrase, "phrases")
+    added = [c for c in found.columns if c != "phrase"]
+    return phrases.join(found, "phrase", how).select(*phrases.columns, *added)
 
-def _with_keyword_code(phrases: DataFrame, keywords: DataFrame, text: str, out: str) -> DataFrame:
-    with_dict = attach_sorted_dictionary(phrases, keywords, "_keywords", _preference(),
-                                         ["code", "term"])
-    hit = first_entry("_keywords", lambda k: F.instr(F.col(text), k["term"]) > 0)
-    return with_dict.withColumn(out, hit.getField("code")).drop("_keywords")
+
+def match_exact(phrases: DataFrame, exact: DataFrame) -> DataFrame:
+    """Phrase rows whose raw text equals an exact term, with the preferred code."""
+    lookup = exact_lookup(exact).withColumnRenamed("term", "phrase")
+    return phrases.join(lookup, "phrase").select(*phrases.columns, "code")
 
 
-def match_keyword(phrases: DataFrame, keywords: DataFrame, out: str = "code") -> DataFrame:
+def match_keyword(phrases: DataFrame, keywords: DataFrame) -> DataFrame:
     """Phrase rows whose normalized text contains a keyword, with the preferred code."""
-    with_norm = phrases.withColumn("_normalized", normalize_phrase("phrase"))
-    return (
-        _with_keyword_code(with_norm, keywords, "_normalized", out)
-        .filter(F.col(out).isNotNull())
-        .drop("_normalized")
-    )
+    return _joined_back(phrases, keyword_lookup(_distinct_phrases(phrases), keywords))
 
 
 def classify_phrases(phrases: DataFrame, exact: DataFrame, keywords: DataFrame) -> DataFrame:
     """At most one code per phrase row: an exact hit first, else a keyword hit.
 
-    ``how`` says which. Rows with neither are absent. Both lookups run inside the scan's stage.
+    ``how`` says which. Rows with neither are absent. Keywords are only searched in phrases without an
+    exact hit.
     """
-    lookup = broadcast_if_bounded(exact_lookup(exact).select(
-        F.col("term").alias("_term"), F.col("code").alias("_exact")))
-    with_exact = phrases.join(lookup, phrases["phrase"] == lookup["_term"], "left").drop("_term")
-    with_norm = with_exact.withColumn("_normalized", normalize_phrase("phrase"))
-    both = _with_keyword_code(with_norm, keywords, "_normalized", "_keyword")
-    return (
-        both.filter(F.col("_exact").isNotNull() | F.col("_keyword").isNotNull())
-        .select(*phrases.columns,
-                F.coalesce("_exact", "_keyword").alias("code"),
-                F.when(F.col("_exact").isNotNull(), F.lit("exact"))
-                .otherwise(F.lit("keyword")).alias("how"))
-    )
+    texts, lookup = _distinct_phrases(phrases), exact_lookup(exact).withColumnRenamed("term", "phrase")
+    by_term = texts.join(lookup, "phrase").withColumn("how", F.lit("exact"))
+    by_keyword = keyword_lookup(texts.join(lookup, "phrase", "left_anti"), keywords).withColumn(
+        "how", F.lit("keyword"))
+    return _joined_back(phrases, by_term.unionByName(by_keyword))
 
 
-def phrase_outcomes(phrases: DataFrame, exact: DataFrame, keywords: DataFrame) -> DataFrame:
-    """Every phrase row with how it was classified: 'exact', 'keyword' or 'none'."""
-    lookup = broadcast_if_bounded(exact_lookup(exact).select(
-        F.col("term").alias("_term"), F.col("code").alias("_exact")))
-    with_exact = phrases.join(lookup, phrases["phrase"] == lookup["_term"], "left").drop("_term")
-    with_norm = with_exact.withColumn("_normalized", normalize_phrase("phrase"))
-    both = _with_keyword_code(with_norm, keywords, "_normalized", "_keyword")
-    how = (F.when(F.col("_exact").isNotNull(), F.lit("exact"))
-           .when(F.col("_keyword").isNotNull(), F.lit("keyword")).otherwise(F.lit("none")))
-    return both.select(*phrases.columns, how.alias("how"))
+def phrase_outcomes(phrases: DataFrame, classified: DataFrame) -> DataFrame:
+    """How many phrase rows were classified: one row each for 'exact', 'keyword' and 'none'."""
+    hits = classified.agg(*[F.count_if(F.col("how") == how).alias(how) for how in ("exact", "keyword")])
+    total = phrases.agg(F.count(F.lit(1))).scalar()
+    return hits.select(F.inline(F.array(
+        *[F.struct(F.lit(how).alias("how"), F.col(how).alias("n")) for how in ("exact", "keyword")],
+        F.struct(F.lit("none").alias("how"), (total - F.col("exact") - F.col("keyword")).alias("n")))))
 
 
 def company_industries(classified: DataFrame) -> DataFrame:
@@ -160,43 +155,31 @@ def company_industries(classified: DataFrame) -> DataFrame:
 
 def unmatched_phrases(phrases: DataFrame, keywords: DataFrame) -> DataFrame:
     """Distinct raw phrases that contain no keyword, with the number of rows carrying each."""
-    with_dict = attach_sorted_dictionary(
-        phrases.select("phrase"), keywords.select("term").distinct(), "_terms",
-        [F.col("term")], ["term"])
-    matched = F.exists(F.col("_terms"), lambda k: F.instr(F.col("phrase"), k["term"]) > 0)
-    return (
-        with_dict.filter(~matched)
-        .groupBy("phrase").agg(F.count(F.lit(1)).alias("n"))
-    )
+    counts = phrases.groupBy("phrase").agg(F.count(F.lit(1)).alias("n"))
+    matched = containing(_distinct_phrases(phrases), "phrase", keywords.select("term").distinct(), "term")
+    return counts.join(matched, "phrase", "left_anti")
 
 
 def first_keyword(phrases: DataFrame, level_terms: DataFrame, level: int) -> DataFrame:
     """Each phrase row with the first term of ``level`` it contains, longest term first."""
     terms = level_terms.filter(F.col("level") == level).select("term").distinct()
-    with_dict = attach_sorted_dictionary(
-        phrases, terms, "_terms", [-F.char_length("term"), F.col("term")], ["term"])
-    hit = first_entry("_terms", lambda k: F.instr(F.col("phrase"), k["term"]) > 0)
-    return with_dict.select(*phrases.columns, hit.getField("term").alias("term"))
+    best = F.min(F.struct(-F.char_length("term"), F.col("term"))).getField("term")
+    found = containing(_distinct_phrases(phrases), "phrase", terms, "term")
+    return _joined_back(phrases, found.groupBy("phrase").agg(best.alias("term")), "left")
 
 
 def ambiguous_keywords(taxonomy: DataFrame) -> DataFrame:
     """Per taxonomy row, its description tokens found inside two or more descriptions.
 
-    Tokens keep their order and repeats; a row with none gets an empty list. Each distinct token is
-    tested against the (bounded) list of all descriptions, then the ambiguous set is attached back.
+    Tokens keep their order and repeats; a row with none gets an empty list.
     """
-    tokens = taxonomy.select(
-        "code", F.filter(F.split("description", TOKEN_SEPARATORS, -1), lambda t: t != "")
-        .alias("tokens"))
-    distinct_tokens = tokens.select(F.explode("tokens").alias("token")).distinct()
-    with_desc = attach_sorted_dictionary(
-        distinct_tokens, taxonomy.select("description"), "_descriptions",
-        [F.col("description")], ["description"])
-    hits = F.size(F.filter(F.col("_descriptions"),
-                           lambda d: F.instr(d["description"], F.col("token")) > 0))
-    ambiguous = with_desc.filter(hits >= 2).select("token")
-    with_set = attach_sorted_dictionary(tokens, ambiguous, "_ambiguous", [F.col("token")],
-                                        ["token"])
-    kept = F.filter(F.col("tokens"), lambda t: F.exists(F.col("_ambiguous"),
-                                                        lambda a: a["token"] == t))
-    return with_set.select("code", kept.alias("tokens"))
+    tokens = taxonomy.select("description", "code", F.filter(
+        F.split("description", TOKEN_SEPARATORS, -1), lambda t: t != "").alias("tokens"))
+    used = tokens.select("description", F.explode("tokens").alias("token")).distinct()
+    ambiguous = (containing(taxonomy.select("description"), "description", used.select("token").distinct(), "token")
+                 .groupBy("token").agg(F.count(F.lit(1)).alias("_rows")).filter(F.col("_rows") >= 2))
+    kept = used.join(ambiguous, "token", "left_semi").groupBy("description").agg(
+        F.collect_set("token").alias("_ambiguous"))
+    found = F.filter("tokens", lambda t: F.array_contains("_ambiguous", t))
+    return tokens.join(kept, "description", "left").select(
+        "code", F.coalesce(found, F.array().cast("array<string>")).alias("tokens"))

@@ -16,8 +16,7 @@ of training and scored too, which measures accuracy on firms the models never sa
 Everything runs in Spark ML. Candidate rows are a few per firm and are scored row by row; the best
 candidate per firm is a ``max_by`` aggregation that combines partially on the map side. Hashing
 keeps the fallback's feature space fixed whatever the vocabulary, and naive Bayes trains in one
-aggregation pass. The only broadcast tables are keyed by taxonomy code, and their size is
-checked before they are broadcast.
+aggregation pass.
 """
 
 from __future__ import annotations
@@ -29,7 +28,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmlens.functions.dictionaries import broadcast_if_bounded
 from firmlens.session import materialize
 
 HELD_OUT_SUFFIX = "f"
@@ -49,7 +47,7 @@ def _four_char_codes(codes: DataFrame) -> DataFrame:
 def _declared(firms: DataFrame, codes: DataFrame) -> DataFrame:
     """One declared 4-character taxonomy code per company id (the smallest if several)."""
     valid = _four_char_codes(codes).withColumnRenamed("code", "industry_code")
-    return (firms.join(broadcast_if_bounded(valid), "industry_code")
+    return (firms.join(valid, "industry_code")
             .groupBy("company_id").agg(F.min("industry_code").alias("label_code")))
 
 
@@ -65,7 +63,7 @@ def candidate_rows(classified: DataFrame, codes: DataFrame, prior: DataFrame) ->
 
     ``prior`` holds (code, log_prior), the log share of training firms declaring each code.
     """
-    phrases = (classified.join(broadcast_if_bounded(_four_char_codes(codes)), "code")
+    phrases = (classified.join(_four_char_codes(codes), "code")
                .select("company_id", "piece", "phrase", "code").distinct())
     per_code = phrases.groupBy("company_id", "code").agg(
         F.count(F.lit(1)).alias("phrases"), F.min("piece").alias("first_piece"))
@@ -75,7 +73,7 @@ def candidate_rows(classified: DataFrame, codes: DataFrame, prior: DataFrame) ->
         F.sort_array(F.collect_list("first_piece")).alias("firsts"))
     floor = prior.agg(F.min("log_prior")).first()[0] or 0.0
     return (per_code.join(per_firm, "company_id")
-            .join(broadcast_if_bounded(prior), "code", "left")
+            .join(prior, "code", "left")
             .select(
                 "company_id", "code",
                 F.col("phrases").cast("double").alias("phrases"),

@@ -1,7 +1,7 @@
 """Ownership classes: directly from the legal form, else inferred from shareholders.
 
 Classes: 1 foreign, 2 state, 3 private, 4 joint venture, 5 subsidiary, 6 listed, 7 sole trader,
-8 unknown. The class lists are a fixed dictionary and are broadcast. The holder rules look holders
+8 unknown. The class lists are a small dictionary, which Spark broadcasts. The holder rules look holders
 up by name in ``holder_classes``, which grows with the registry and is joined by shuffle; hot
 holder names are found first and looked up map-side (``functions.skew``). Inference is one hop: inferred classes are not
 fed back into the lookup.
@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmlens.functions.dictionaries import broadcast_if_bounded
 from firmlens.functions.skew import lookup_join
 from firmlens.functions.text import pct_ratio
 
@@ -33,18 +32,16 @@ def ownership_dictionary(form_classes: DataFrame) -> DataFrame:
 
 def classify_legal_form(wide: DataFrame, forms: DataFrame) -> DataFrame:
     """One row per wide row and each class 1-7 that lists its legal form exactly."""
-    direct = broadcast_if_bounded(
-        forms.filter(F.col("class").between(1, 7))
-        .select(F.col("legal_form").alias("_form"), "class").distinct())
+    direct = (forms.filter(F.col("class").between(1, 7))
+              .select(F.col("legal_form").alias("_form"), "class").distinct())
     return wide.join(direct, wide["legal_form"] == direct["_form"]).select(
         "company_id", "registered", "city", "industries", "class")
 
 
 def unclassified_companies(wide: DataFrame, forms: DataFrame) -> DataFrame:
     """Wide rows whose legal form is on the explicit class-8 list, repeats included."""
-    unknown = broadcast_if_bounded(
-        forms.filter(F.col("class") == UNKNOWN_CLASS).select(F.col("legal_form").alias("_form"))
-        .distinct())
+    unknown = (forms.filter(F.col("class") == UNKNOWN_CLASS)
+               .select(F.col("legal_form").alias("_form")).distinct())
     return wide.join(unknown, wide["legal_form"] == unknown["_form"], "left_semi").select(
         *WIDE_NESTED)
 
@@ -58,8 +55,7 @@ def form_priority_class(forms: DataFrame) -> DataFrame:
 
 def holder_classes(wide: DataFrame, forms: DataFrame) -> DataFrame:
     """(name, class) for every wide row with a listed form; firms sharing a name each give a row."""
-    one_class = broadcast_if_bounded(
-        form_priority_class(forms).select(F.col("legal_form").alias("_form"), "class"))
+    one_class = form_priority_class(forms).select(F.col("legal_form").alias("_form"), "class")
     return wide.join(one_class, wide["legal_form"] == one_class["_form"]).select("name", "class")
 
 

@@ -3,9 +3,8 @@
 Counts are of company x class x code occurrences, not distinct firms: a firm with codes 1311 and
 1312 counts twice under group 131, and a form listed in two classes counts under both.
 
-City matching is a substring match against a fixed city dictionary, attached to every row as one
-sorted array, so it runs without a shuffle. The only shuffles are the count aggregation (with
-map-side partial aggregation) and the pivot to class columns.
+City matching looks each value up among the substrings of the city dictionary, by equality. The only
+shuffles are the count aggregation (with map-side partial aggregation) and the pivot to class columns.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmlens.functions.dictionaries import attach_sorted_dictionary, first_entry
+from firmlens.functions.substrings import pieces
 from firmlens.operators.cleaning import registration_years
 
 CLASSES = tuple(range(1, 9))
@@ -30,19 +29,14 @@ def match_city(df: DataFrame, cities: DataFrame, value_col: str = "city",
     does not). The shortest city wins, then the smallest city, then the smallest tier. Empty, NULL
     and unmatched values give no row.
     """
-    entries = cities.select("city", "tier").distinct()
-    with_dict = attach_sorted_dictionary(
-        df.withColumn("_value", F.col(value_col)), entries, "_cities",
-        [F.char_length("city"), F.col("city"), F.col("tier")], ["city", "tier"])
-    hit = first_entry("_cities", lambda c: F.instr(c["city"], F.col("_value")) > 0)
-    matched = (
-        with_dict.filter(F.col("_value").isNotNull() & (F.col("_value") != ""))
-        .withColumn("_hit", hit)
-        .filter(F.col("_hit").isNotNull())
-    )
-    others = [c for c in df.columns if c not in (out_city, out_tier)]
-    return matched.select(*others, F.col("_hit.city").alias(out_city),
-                          F.col("_hit.tier").alias(out_tier))
+    lengths = F.sequence(F.lit(1), F.char_length("city"))
+    best = F.min(F.struct(F.char_length("city").alias("_length"), F.col("city"), F.col("tier")))
+    lookup = (cities.filter(F.col("city") != "").select("city", "tier").distinct()
+              .withColumn("_value", F.explode(pieces("city", lengths)))
+              .groupBy("_value").agg(best.alias("_hit")))
+    others = [df[c] for c in df.columns if c not in (out_city, out_tier)]
+    return df.join(lookup, df[value_col] == lookup["_value"]).select(
+        *others, F.col("_hit.city").alias(out_city), F.col("_hit.tier").alias(out_tier))
 
 
 def industry_groups(df: DataFrame, codes_col: str = "industries", keep=("company_id",)) -> DataFrame:

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmlens.functions.dictionaries import broadcast_if_bounded
 from firmlens.functions.skew import lookup_join
 from firmlens.functions.ordering import with_position
 from firmlens.functions.text import is_usable_text, missing_as_dash
@@ -58,8 +57,7 @@ def code_conflicts(firms: DataFrame, industries: DataFrame, codes: DataFrame) ->
     classifies to nothing are listed with an empty list. Only 4-character codes are compared,
     since scope phrases classify to codes of every level.
     """
-    valid = broadcast_if_bounded(
-        codes.filter(F.char_length("code") == 4).select(F.col("code").alias("declared")).distinct())
+    valid = codes.filter(F.char_length("code") == 4).select(F.col("code").alias("declared")).distinct()
     declared = (firms.select("company_id", F.col("industry_code").alias("declared"))
                 .join(valid, "declared").distinct())
     scoped = declared.join(industries, "company_id", "left").withColumn(
@@ -109,7 +107,7 @@ def dictionary_coverage(firms: DataFrame, phrases: DataFrame, level_terms: DataF
     Level 0 counts companies with a usable scope and all phrase rows.
     """
     terms = level_terms.select("level", "term").distinct()
-    hits = phrases.join(broadcast_if_bounded(terms), phrases["phrase"] == terms["term"]).select(
+    hits = phrases.join(terms, phrases["phrase"] == terms["term"]).select(
         "level", "term", "company_id")
     per_term = hits.groupBy("level", "term").agg(
         F.count_distinct("company_id").alias("companies"), F.count(F.lit(1)).alias("phrases"))
