@@ -238,7 +238,7 @@ def flatten_profile(spark, folder):
 
 
 def export_packed_profile(spark, folder):
-    """Profiles as packed text lines, written as text part files and read back."""
+    """Profiles as packed text lines, which are also written as text files."""
     reg = _reg(spark, folder)
     prof = reg.profile()
     line = F.concat_ws(
@@ -250,9 +250,9 @@ def export_packed_profile(spark, folder):
         section("changes", profile.CHANGE_FIELDS),
         F.array_join(F.transform("industries", lambda c: F.coalesce(c, F.lit(""))), "\t"),
     )
-    path = reg.path("packed_profile")
-    prof.select(line.alias("value")).write.mode("overwrite").text(path)
-    return spark.read.text(path).select(F.col("value").alias("line"))
+    lines = reg.written("packed_lines", prof.select(line.alias("line")))
+    lines.write.mode("overwrite").text(reg.path("packed_profile"))
+    return lines
 
 
 def read_packed_shareholders(spark, folder):

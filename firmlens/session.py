@@ -89,6 +89,18 @@ def local_path(path: str) -> str | None:
     return os.path.abspath(path)
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The path and its file system, whatever storage that is."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder, folder.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder; storage that can't be reached raises its error."""
+    folder, files = _file_system(spark, path)
+    return files.exists(folder)
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once as Parquet into a fresh folder of the shared checkpoint folder; read it back.
 
@@ -118,6 +130,6 @@ class WrittenState:
         before, self._path = self._path, new_work_folder(spark, self._label)
         df.write.parquet(self._path)
         if before:
-            folder = spark._jvm.org.apache.hadoop.fs.Path(before)
-            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+            folder, files = _file_system(spark, before)
+            files.delete(folder, True)
         return spark.read.parquet(self._path)
