@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from firmlens.functions.ordering import with_position
 from firmlens.operators import (
     cleaning, graph, identity, industry, landing, learn, ownership, panel, profile, profiling,
+    similar_names,
 )
 from firmlens.plans import refresh
 from firmlens.plans.registry import Registry
@@ -134,6 +135,14 @@ def resolve_keys_lenient(spark, folder):
     return identity.resolve_keys_lenient(reg.tables.holdings, reg.name_map())
 
 
+def match_unresolved_keys(spark, folder):
+    """For every company key that can't be resolved, the firm with the most similar name."""
+    reg = _reg(spark, folder)
+    tables = [reg.tables.holdings, reg.tables.change_log, reg.tables.branch_offices]
+    keys = similar_names.unresolved_keys(tables, reg.names())
+    return similar_names.match_unresolved_keys(keys, reg.name_map())
+
+
 # -- industry ---------------------------------------------------------------------------------
 
 def scope_phrases(spark, folder):
