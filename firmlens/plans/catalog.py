@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from firmlens.functions.ordering import with_position
 from firmlens.operators import (
     cleaning, graph, identity, industry, landing, learn, ownership, panel, profile, profiling,
-    similar_names,
+    similar_names, stakes,
 )
 from firmlens.plans import refresh
 from firmlens.plans.registry import Registry
@@ -488,6 +488,24 @@ def indirect_stakes(spark, folder):
     return graph.indirect_stakes(_reg(spark, folder).links())
 
 
+def integrated_ownership(spark, folder):
+    """Each firm's total stake in every other firm, direct and through all chains of holdings."""
+    reg = _reg(spark, folder)
+    return stakes.integrated_ownership(reg.stakes(), reg.circles())
+
+
+def circular_holdings(spark, folder):
+    """Firms that own each other in a circle, and how much of each the circle holds."""
+    reg = _reg(spark, folder)
+    return stakes.circular_holdings(reg.stakes(), reg.circles())
+
+
+def final_owners(spark, folder):
+    """The persons and other holders at the top who finally own each firm, with their shares."""
+    reg = _reg(spark, folder)
+    return stakes.final_owners(reg.stakes(), reg.circles())
+
+
 # -- landed batches ---------------------------------------------------------------------------
 
 def merge_landed_changes(spark, folder):

@@ -528,6 +528,22 @@ SELECT 0, NULL,
         WHERE scope IS NOT NULL AND scope NOT IN ('', '-')),
        (SELECT count(*) FROM phrases)"""
 
+# The direct stakes that integrated_ownership, circular_holdings and final_owners start from.
+DIRECT_STAKES = (_with(*IDENTITY, """reported AS (
+  SELECT company_key, holder_key, holder_type, CASE WHEN contains(amount, '%') THEN ratio ELSE amount END AS amount,
+         holding_date, CASE WHEN contains(amount, '%') THEN amount ELSE ratio END AS ratio
+  FROM (SELECT * FROM holdings UNION ALL SELECT * FROM group_holdings))""",
+    "resolved AS (" + resolve_sql("reported", "holder_key, holder_type, amount, holding_date, ratio") + ")",
+    f"""shares AS (
+  SELECT r.company_id, CASE WHEN m.name IS NOT NULL THEN m.company_id ELSE r.holder_key END AS id,
+         CASE WHEN holder_key = '' THEN '-' ELSE holder_key END AS text,
+         greatest({pct_ratio_sql('ratio')}, 0) / 100.0 AS share
+  FROM resolved r LEFT JOIN name_map m ON r.holder_key = m.name)""")
+    + """SELECT CASE WHEN length(id) = 32 THEN id ELSE text END AS holder, coalesce(length(id) = 32, false) AS is_firm,
+       company_id, sum(share)::DOUBLE / greatest(any_value(total), 1)::DOUBLE AS direct
+FROM shares JOIN (SELECT company_id, sum(share) AS total FROM shares GROUP BY company_id) USING (company_id)
+WHERE share > 0 GROUP BY ALL""")
+
 # Job name -> reference SQL, for the jobs whose result it states exactly.
 BY_JOB = {
     "validate_firm_lines": VALIDATED_FIRM_LINES,

@@ -18,7 +18,7 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firmlens.operators import cleaning, graph, identity, industry, ownership, panel, profile
+from firmlens.operators import cleaning, graph, identity, industry, ownership, panel, profile, stakes
 from firmlens.session import ensure_checkpoint_dir, local_path, new_work_folder
 from firmlens.sources.tables import TABLES, RegistryTables
 
@@ -208,6 +208,14 @@ class Registry:
         return self._written("links", lambda: graph.holder_links(
             self.shareholder_rows(), self.name_map()))
 
+    def stakes(self) -> DataFrame:
+        """Every holder's direct stake in each firm, from all holdings and the groups' own reports."""
+        return self._written("stakes", lambda: stakes.direct_stakes(
+            self.tables.holdings.unionByName(self.tables.group_holdings), self.name_map()))
+
+    def circles(self) -> DataFrame:
+        return self._written("circles", lambda: stakes.firm_circles(self.stakes()))
+
     def forms(self) -> DataFrame:
         return self._lazy("forms", lambda: ownership.ownership_dictionary(
             self.tables.form_classes))

@@ -1,6 +1,6 @@
 """The registry's input tables, read from one folder of Parquet files.
 
-Growing tables: firms, holdings, change_log, branch_offices, landing_lines.
+Growing tables: firms, holdings, group_holdings, change_log, branch_offices, landing_lines.
 Fixed dictionaries: type_lists, form_classes, city_tiers, industry_codes, scope_terms, level_terms.
 """
 
@@ -26,7 +26,7 @@ LANDING_LAYOUTS = {
 }
 
 TABLES = (
-    "firms", "holdings", "change_log", "branch_offices", "landing_lines", "type_lists",
+    "firms", "holdings", "group_holdings", "change_log", "branch_offices", "landing_lines", "type_lists",
     "form_classes", "city_tiers", "industry_codes", "scope_terms", "level_terms",
 )
 
