@@ -43,15 +43,19 @@ def former_names(renames: DataFrame) -> DataFrame:
     return renames.select("company_id", F.col("before").alias("name")).distinct()
 
 
+def _sides(renames: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Distinct (name, taker_id) and (name, former_id): who took each name, and who gave it up."""
+    named = [renames.select(F.col(col).alias("name"), F.col("company_id").alias(out)).filter("name is not null").distinct()
+             for col, out in (("after", "taker_id"), ("before", "former_id"))]
+    return named[0], named[1]
+
+
 def name_conflicts(renames: DataFrame) -> DataFrame:
     """Distinct (name, taker_id, former_id): one firm took a name a different firm gave up.
 
     Both sides are deduplicated first, so the join emits each result row exactly once.
     """
-    takers = renames.select(F.col("after").alias("name"), F.col("company_id").alias("taker_id")) \
-        .where(F.col("name").isNotNull()).distinct()
-    givers = renames.select(F.col("before").alias("name"), F.col("company_id").alias("former_id")) \
-        .where(F.col("name").isNotNull()).distinct()
+    takers, givers = _sides(renames)
     return (
         takers.join(givers, "name")
         .filter(F.col("taker_id") != F.col("former_id"))
@@ -59,15 +63,22 @@ def name_conflicts(renames: DataFrame) -> DataFrame:
     )
 
 
-def conflict_counts(conflicts: DataFrame) -> DataFrame:
-    """Conflicting (taker, former) pairs per contested name."""
-    return conflicts.groupBy("name").agg(F.count(F.lit(1)).alias("n"))
+def conflict_counts(renames: DataFrame) -> DataFrame:
+    """Number of (taker, former) pairs per contested name, without listing them.
+
+    All takers times all givers of a name, less the firms that are both.
+    """
+    takers, givers = _sides(renames)
+    sides = (takers.select("name", F.col("taker_id").alias("id"), F.lit(1).alias("took"), F.lit(0).alias("gave"))
+             .unionByName(givers.select("name", F.col("former_id").alias("id"), F.lit(0).alias("took"), F.lit(1).alias("gave")))
+             .groupBy("name", "id").agg(F.sum("took").alias("took"), F.sum("gave").alias("gave")))
+    pairs = F.sum("took") * F.sum("gave") - F.sum(F.col("took") * F.col("gave"))
+    return sides.groupBy("name").agg(pairs.alias("n")).filter(F.col("n") > 0)
 
 
-def clean_aliases(former: DataFrame, conflicts: DataFrame) -> DataFrame:
+def clean_aliases(former: DataFrame, renames: DataFrame) -> DataFrame:
     """Former names contested by no other firm, as (company_id, name)."""
-    contested = conflicts.select("name").distinct()
-    return former.join(contested, "name", "left_anti").select("company_id", "name").distinct()
+    return former.join(conflict_counts(renames), "name", "left_anti").select("company_id", "name").distinct()
 
 
 def all_names(firms: DataFrame, aliases: DataFrame) -> DataFrame:

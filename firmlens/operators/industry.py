@@ -183,3 +183,22 @@ def ambiguous_keywords(taxonomy: DataFrame) -> DataFrame:
     found = F.filter("tokens", lambda t: F.array_contains("_ambiguous", t))
     return tokens.join(kept, "description", "left").select(
         "code", F.coalesce(found, F.array().cast("array<string>")).alias("tokens"))
+
+
+def suggest_codes(phrases: DataFrame, firms: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """(phrase, code, firms, support, share): the code that most firms using each phrase declare.
+
+    Only codes of the taxonomy count. ``firms`` is the number of firms with the phrase and a declared code,
+    ``support`` how many of them declare this code; ties go to the smallest. Phrases without such a firm are absent.
+    """
+    declared = (firms.select("company_id", F.col("industry_code").alias("code"))
+                .join(taxonomy.select("code").distinct(), "code", "left_semi").distinct())
+    uses = phrases.select("company_id", "phrase").distinct()
+    # Votes are added up for each phrase and code first, so a very common phrase is a few rows per task.
+    votes = uses.join(declared, "company_id").groupBy("phrase", "code").agg(F.count(F.lit(1)).alias("support"))
+    best = votes.groupBy("phrase").agg(F.min(F.struct((-F.col("support")).alias("_rank"), "code")).alias("best"))
+    users = (uses.join(declared.select("company_id").distinct(), "company_id", "left_semi")
+             .groupBy("phrase").agg(F.count(F.lit(1)).alias("firms")))
+    support = -F.col("best._rank")
+    return best.join(users, "phrase").select("phrase", F.col("best.code").alias("code"), "firms",
+                                             support.alias("support"), (support / F.col("firms")).alias("share"))

@@ -9,10 +9,14 @@ shuffles are the count aggregation (with map-side partial aggregation) and the p
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from firmlens.functions.skew import lookup_join
 from firmlens.functions.substrings import pieces
+from firmlens.functions.text import year_prefix
 from firmlens.operators.cleaning import registration_years
 
 CLASSES = tuple(range(1, 9))
@@ -48,18 +52,14 @@ def industry_groups(df: DataFrame, codes_col: str = "industries", keep=("company
     )
 
 
-def counted_stages(rows: DataFrame, cities: DataFrame, lo: int = FIRST_YEAR,
-                   hi: int = LAST_YEAR) -> tuple[DataFrame, DataFrame]:
-    """The in-range rows (year and matched city) and their industry-group rows."""
-    in_range = match_city(registration_years(rows, "registered", lo, hi), cities)
-    exploded = industry_groups(in_range, keep=("city", "tier", "year", "class"))
-    return in_range, exploded
-
+def registration_counts(rows: DataFrame, cities: DataFrame, lo: int = FIRST_YEAR, hi: int = LAST_YEAR,
+                        watch: Callable[[str, DataFrame], DataFrame] = lambda step, df: df) -> DataFrame:
+    """Rows per (city, tier, industry, year, class) after the year, city and industry steps.
 
-def registration_counts(rows: DataFrame, cities: DataFrame, lo: int = FIRST_YEAR,
-                        hi: int = LAST_YEAR) -> DataFrame:
-    """Rows per (city, tier, industry, year, class) after the year, city and industry steps."""
-    _, exploded = counted_stages(rows, cities, lo, hi)
+    ``watch`` gets the rows after each step, 'in_range' and 'exploded', and returns those to go on with.
+    """
+    in_range = watch("in_range", match_city(registration_years(rows, "registered", lo, hi), cities))
+    exploded = watch("exploded", industry_groups(in_range, keep=("city", "tier", "year", "class")))
     return exploded.groupBy(*PANEL_KEYS, "class").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -111,3 +111,41 @@ def panel_totals(panel: DataFrame) -> DataFrame:
         F.coalesce(F.sum("total"), F.lit(0)).cast("bigint").alias("total"),
         F.coalesce(F.sum("c8"), F.lit(0)).cast("bigint").alias("unclassified"),
     )
+
+
+def active_firms(spans: DataFrame, cities: DataFrame, groups: DataFrame, hi: int = LAST_YEAR) -> DataFrame:
+    """(city, tier, industry, year, entries, exits, active) from each combination's first entry to ``hi``.
+
+    ``spans`` has one row per company id with its entry and exit year; a firm counts once in each combination
+    of its ``cities`` and industry ``groups``.
+    """
+    keys = ["city", "tier", "industry"]
+    firms = (spans.join(cities.select("company_id", "city", "tier").distinct(), "company_id")
+             .join(groups.select("company_id", "industry").distinct(), "company_id"))
+    events = F.explode(F.array(F.struct(F.col("entry").alias("year"), F.lit(1).alias("entries"), F.lit(0).alias("exits")),
+                               F.struct(F.col("exit").alias("year"), F.lit(0).alias("entries"), F.lit(1).alias("exits"))))
+    # At most one row per combination and year is left for the running totals.
+    counted = (firms.select(*keys, events.alias("event")).select(*keys, "event.*").filter(F.col("year") <= hi)
+               .groupBy(*keys, "year").agg(F.sum("entries").alias("entries"), F.sum("exits").alias("exits")))
+    years = counted.groupBy(*keys).agg(F.min("year").alias("first")).select(
+        *keys, F.explode(F.sequence("first", F.lit(hi))).alias("year"))
+    filled = years.join(counted, [*keys, "year"], "left").fillna(0, ["entries", "exits"])
+    so_far = Window.partitionBy(*keys).orderBy("year")
+    return filled.select(*keys, F.col("year").cast("int").alias("year"), "entries", "exits",
+                         F.sum(F.col("entries") - F.col("exits")).over(so_far).alias("active"))
+
+
+def investment_flows(links: DataFrame, cities: DataFrame) -> DataFrame:
+    """(investor_city, company_city, year, investments, investors), NULL for unknown cities and years.
+
+    ``links`` has investor_id, company_id and holding_date; ``cities`` the matched city of firm rows.
+    """
+    home = cities.groupBy(F.col("company_id").alias("_id")).agg(F.min("city").alias("_city"))
+    year = year_prefix("holding_date")
+    pairs = links.select("investor_id", "company_id", F.when(year.between(FIRST_YEAR, LAST_YEAR), year).alias("year")).distinct()
+    for key, name in (("investor_id", "investor_city"), ("company_id", "company_city")):
+        pairs = lookup_join(pairs, home, key, "_id").withColumnRenamed("_city", name).drop("_id")
+    # Each investor's firms are added up first, so that only investors are left to count for a flow.
+    by_investor = pairs.groupBy("investor_city", "company_city", "year", "investor_id").agg(F.count(F.lit(1)).alias("n"))
+    return by_investor.groupBy("investor_city", "company_city", "year").agg(
+        F.sum("n").alias("investments"), F.count(F.lit(1)).alias("investors"))

@@ -77,8 +77,23 @@ def nest_changes(changes: DataFrame) -> DataFrame:
     return changes.groupBy("company_id").agg(sorted_structs(CHANGE_FIELDS).alias("changes"))
 
 
-def _empty_array(schema_of: str):
-    return F.expr(f"cast(array() as {schema_of})")
+# Type of each nested table's column in the profile.
+NESTED_TYPES = {
+    "shareholders": f"array<struct<{', '.join(f'{c}: string' for c in SHAREHOLDER_FIELDS)}>>",
+    "investees": f"array<struct<{', '.join(f'{c}: string' for c in INVESTEE_FIELDS)}>>",
+    "changes": f"array<struct<{', '.join(f'{c}: string' for c in CHANGE_FIELDS)}>>",
+    "industries": "array<string>",
+}
+
+
+def with_nested(firms: DataFrame, **nested: DataFrame) -> DataFrame:
+    """Every firm row with the given nested tables, or empty lists; repeated firm rows stay repeated."""
+    joined = firms.select(*FIRM_COLUMNS)
+    for name, table in nested.items():
+        values = table.withColumnRenamed("codes", name) if name == "industries" else table
+        joined = joined.join(values.select("company_id", name), "company_id", "left")
+    return joined.select(*FIRM_COLUMNS, *[
+        F.coalesce(name, F.array().cast(NESTED_TYPES[name])).alias(name) for name in nested])
 
 
 def company_profile(firms: DataFrame, shareholders: DataFrame, investees: DataFrame,
@@ -87,35 +102,15 @@ def company_profile(firms: DataFrame, shareholders: DataFrame, investees: DataFr
 
     Repeated firm rows stay repeated; child rows of unknown ids vanish.
     """
-    joined = (
-        firms.select(*FIRM_COLUMNS)
-        .join(shareholders, "company_id", "left")
-        .join(investees, "company_id", "left")
-        .join(changes, "company_id", "left")
-        .join(industries.select("company_id", F.col("codes").alias("industries")),
-              "company_id", "left")
-    )
-    return joined.select(
-        *FIRM_COLUMNS,
-        F.coalesce("shareholders", _empty_array(
-            "array<struct<holder_key:string,holder_type:string,amount:string,"
-            "holding_date:string,ratio:string>>")).alias("shareholders"),
-        F.coalesce("investees", _empty_array(
-            "array<struct<amount:string,ratio:string,name:string,legal_rep:string,"
-            "capital:string,founded:string,status:string,approved:string>>")).alias("investees"),
-        F.coalesce("changes", _empty_array(
-            "array<struct<change_type:string,change_date:string,before:string,"
-            "after:string>>")).alias("changes"),
-        F.coalesce("industries", _empty_array("array<string>")).alias("industries"),
-    )
+    return with_nested(firms, shareholders=shareholders, investees=investees, changes=changes, industries=industries)
 
 
-def attach_branches(profile: DataFrame, branches: DataFrame) -> DataFrame:
-    """(company_id, name, branches): each profile row with its resolved branch names, nested first."""
+def attach_branches(firms: DataFrame, branches: DataFrame) -> DataFrame:
+    """(company_id, name, branches): each firm row with its resolved branch names, nested first."""
     nested = branches.groupBy("company_id").agg(
         F.sort_array(F.collect_set("branch_name")).alias("branches"))
-    return profile.select("company_id", "name").join(nested, "company_id", "left").select(
-        "company_id", "name", F.coalesce("branches", _empty_array("array<string>")).alias("branches"))
+    return firms.select("company_id", "name").join(nested, "company_id", "left").select(
+        "company_id", "name", F.coalesce("branches", F.array().cast("array<string>")).alias("branches"))
 
 
 def flatten_profile(profile: DataFrame, registered: str = "founded", legal_form: str = "legal_form",

@@ -79,7 +79,7 @@ def first_holder_coverage(unclassified: DataFrame, name_map: DataFrame) -> DataF
     """Unclassified rows whose first holder is a mapped company name, and the rest."""
     names = name_map.select(F.col("name").alias("_known")).distinct()
     first = unclassified.select(F.get("holders", 0).alias("_first"))
-    joined = first.join(names, first["_first"] == names["_known"], "left")
+    joined = lookup_join(first, names, "_first", "_known", "left")
     return joined.agg(
         F.count_if(F.col("_known").isNotNull()).cast("bigint").alias("with_known"),
         F.count_if(F.col("_known").isNull()).cast("bigint").alias("without_known"),

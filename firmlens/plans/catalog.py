@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from firmlens.functions.ordering import with_position
 from firmlens.operators import (
-    cleaning, graph, identity, industry, landing, learn, ownership, panel, profile, profiling,
+    cleaning, graph, history, identity, industry, landing, learn, ownership, panel, profile, profiling,
     similar_names, stakes,
 )
 from firmlens.plans import refresh
@@ -34,34 +34,42 @@ def _tables(spark: SparkSession, folder: str) -> RegistryTables:
 
 # -- landing and cleaning ---------------------------------------------------------------------
 
+def _validated(spark, folder, source: str):
+    """The valid lines of one source, written as a table; rejected ones are written to the quarantine."""
+    reg = _reg(spark, folder)
+    quarantine_bad_lines(spark, folder)
+    return reg.written(f"validated_{source}", lambda: cleaning.validate_lines(reg.tables.landing_lines, source))
+
+
 def validate_firm_lines(spark, folder):
     """Baseinfo landing lines with exactly 20 fields, named."""
-    return cleaning.validate_lines(_tables(spark, folder).landing_lines, "baseinfo")
+    return _validated(spark, folder, "baseinfo")
 
 
 def validate_holding_lines(spark, folder):
     """Partner landing lines with exactly 6 fields, named."""
-    return cleaning.validate_lines(_tables(spark, folder).landing_lines, "partner")
+    return _validated(spark, folder, "partner")
 
 
 def validate_change_lines(spark, folder):
     """Changeinfo landing lines with exactly 5 fields, named, date moved back into place."""
-    return cleaning.validate_lines(_tables(spark, folder).landing_lines, "changeinfo")
+    return _validated(spark, folder, "changeinfo")
 
 
 def validate_branch_lines(spark, folder):
     """Branches landing lines with exactly 2 fields, named."""
-    return cleaning.validate_lines(_tables(spark, folder).landing_lines, "branches")
+    return _validated(spark, folder, "branches")
 
 
 def quarantine_bad_lines(spark, folder):
-    """Landing lines that fail width validation."""
-    return cleaning.quarantine_bad_lines(_tables(spark, folder).landing_lines)
+    """Landing lines that fail width validation, written as the quarantine table."""
+    reg = _reg(spark, folder)
+    return reg.written("quarantine", lambda: cleaning.quarantine_bad_lines(reg.tables.landing_lines))
 
 
-def repair_change_columns(spark, folder):
+def repair_change_columns(spark, folder, guarded: bool = False):
     """The change log with trailing dates rotated back into change_date."""
-    return cleaning.repair_change_columns(_tables(spark, folder).change_log)
+    return cleaning.repair_change_columns(_tables(spark, folder).change_log, guarded)
 
 
 def repair_holding_columns(spark, folder):
@@ -79,10 +87,10 @@ def share_ratio(spark, folder):
     return cleaning.with_share_ratio(_reg(spark, folder).holdings_repaired())
 
 
-def registration_years(spark, folder):
-    """Firms registered from 1940 to 2017, with the year."""
+def registration_years(spark, folder, lo: int = panel.FIRST_YEAR, hi: int = panel.LAST_YEAR):
+    """Firms registered from ``lo`` to ``hi``, with the year."""
     firms = _tables(spark, folder).firms
-    return cleaning.registration_years(firms, "founded").select(
+    return cleaning.registration_years(firms, "founded", lo, hi).select(
         "company_id", "name", "founded", "year")
 
 
@@ -102,7 +110,7 @@ def name_conflicts(spark, folder):
 
 def conflict_counts(spark, folder):
     """Conflicting pairs per contested name, most contested first."""
-    return profiling.ranked(identity.conflict_counts(_reg(spark, folder).conflicts()), "name")
+    return profiling.ranked(identity.conflict_counts(_reg(spark, folder).renames()), "name")
 
 
 def clean_aliases(spark, folder):
@@ -114,8 +122,11 @@ def all_names(spark, folder):
 
 
 def build_name_map(spark, folder):
-    """The name map, written as a stage table."""
-    return _reg(spark, folder).name_map()
+    """The name map, written as a stage table; the table name_map_report has the number of mapped names."""
+    reg = _reg(spark, folder)
+    names = reg.name_map()
+    reg.report("name_map_report", {"mapped names": "name_map"})
+    return names
 
 
 def resolve_holding_keys(spark, folder):
@@ -180,8 +191,14 @@ def classify_phrases(spark, folder):
 
 
 def classify_scope(spark, folder):
-    """Each firm's sorted distinct industry codes, written as a stage table."""
-    return _reg(spark, folder).industries()
+    """Each firm's sorted distinct industry codes, written as a stage table.
+
+    The table scope_report says how many phrases were matched exactly, by keyword and not at all.
+    """
+    reg = _reg(spark, folder)
+    codes = reg.industries()
+    reg.written("scope_report", lambda: industry.phrase_outcomes(reg.phrases(), reg.classified()))
+    return codes
 
 
 def unmatched_phrases(spark, folder):
@@ -230,7 +247,7 @@ def company_profile(spark, folder):
 
 def attach_branches(spark, folder):
     reg = _reg(spark, folder)
-    return profile.attach_branches(reg.profile(), reg.resolved_branches())
+    return profile.attach_branches(reg.firms(), reg.resolved_branches())
 
 
 def sort_profiles(spark, folder):
@@ -238,7 +255,7 @@ def sort_profiles(spark, folder):
     reg = _reg(spark, folder)
     order = [F.col("status").asc_nulls_first(), F.col("company_id").asc_nulls_first()] + [
         F.col(c).asc_nulls_first() for c in FIRM_COLUMNS if c not in ("status", "company_id")]
-    rows = reg.profile().select(*FIRM_COLUMNS)
+    rows = reg.firms().select(*FIRM_COLUMNS)
     return with_position(rows, order).select("company_id", "name", "status", "position")
 
 
@@ -259,7 +276,7 @@ def export_packed_profile(spark, folder):
         section("changes", profile.CHANGE_FIELDS),
         F.array_join(F.transform("industries", lambda c: F.coalesce(c, F.lit(""))), "\t"),
     )
-    lines = reg.written("packed_lines", prof.select(line.alias("line")))
+    lines = reg.written("packed_lines", lambda: prof.select(line.alias("line")))
     lines.write.mode("overwrite").text(reg.path("packed_profile"))
     return lines
 
@@ -311,8 +328,11 @@ def infer_foreign_or_joint(spark, folder):
 
 
 def infer_ownership(spark, folder):
-    """One inferred class per unclassified firm."""
-    return _reg(spark, folder).inferred()
+    """One inferred class per unclassified firm; the table rule_report has the hits of each rule."""
+    reg = _reg(spark, folder)
+    classes = reg.inferred()
+    reg.report("rule_report", {rule: f"rule_{rule}" for rule in ownership.RULES})
+    return classes
 
 
 def apply_inferred_class(spark, folder):
@@ -346,9 +366,10 @@ def combined_counts(spark, folder):
 
 
 def ownership_panel(spark, folder):
-    """The sparse panel, written sorted by key together with the grid and the dense panel."""
+    """The sparse panel, written sorted by key together with the grid, the dense panel and stage counts."""
     reg = _reg(spark, folder)
     reg.dense()
+    stage_counts(spark, folder)
     return reg.panel()
 
 
@@ -441,33 +462,59 @@ def approx_phrase_heavy_hitters(spark, folder):
     return profiling.heavy_hitters(_reg(spark, folder).phrases())
 
 
+# Stages whose rows are counted, and where the registry observes them.
+COUNTED_STAGES = {
+    "name_map": "name_map",
+    "firms_coded": "industries",
+    "direct_classified": "direct_classified",
+    "direct_in_range": "direct_in_range",
+    "direct_exploded": "direct_exploded",
+    "direct_groups": "counts_direct",
+    "unclassified": "unclassified",
+    "inferred_in_range": "inferred_in_range",
+    "inferred_exploded": "inferred_exploded",
+    "inferred_groups": "counts_inferred",
+    **{f"rule_{rule}": f"rule_{rule}" for rule in ownership.RULES},
+}
+
+
 def stage_counts(spark, folder):
-    """Row counts of every stage of the identity, industry and panel flows, as one table."""
-    reg = _reg(spark, folder)
-    cities = reg.tables.city_tiers
-    direct_in_range, direct_exploded = panel.counted_stages(reg.direct(), cities)
-    inferred_in_range, inferred_exploded = panel.counted_stages(reg.applied(), cities)
-    stages = [
-        ("name_map", reg.name_map()),
-        ("firms_coded", reg.industries()),
-        ("direct_classified", reg.direct()),
-        ("direct_in_range", direct_in_range),
-        ("direct_exploded", direct_exploded),
-        ("direct_groups", reg.counts_direct()),
-        ("unclassified", reg.unclassified()),
-        ("inferred_in_range", inferred_in_range),
-        ("inferred_exploded", inferred_exploded),
-        ("inferred_groups", reg.counts_inferred()),
-        ("rule_subsidiary", reg.rule("subsidiary")),
-        ("rule_state_owned", reg.rule("state_owned")),
-        ("rule_foreign_or_joint", reg.rule("foreign_or_joint")),
-    ]
-    counts = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("stage"), "n")
-              for name, df in stages]
-    result = counts[0]
-    for more in counts[1:]:
-        result = result.unionByName(more)
-    return result
+    """Rows at every stage of the identity, industry and panel flows, counted while the stages are written."""
+    reg = _reg(spark, folder)
+    reg.name_map(), reg.industries(), reg.counts_direct(), reg.counts_inferred()
+    return reg.report("stage_counts", COUNTED_STAGES)
+
+
+def active_firms_panel(spark, folder):
+    """Firms entering, leaving and active per city, industry group and year."""
+    reg = _reg(spark, folder)
+    cities = panel.match_city(reg.firms().select("company_id", "city"), reg.tables.city_tiers)
+    groups = panel.industry_groups(reg.industries(), "codes")
+    return panel.active_firms(history.life_spans(reg.firms()), cities, groups)
+
+
+def dictionary_suggestions(spark, folder):
+    """An industry code for each scope phrase that the dictionaries miss, from what firms using it declare."""
+    reg = _reg(spark, folder)
+    missed = reg.phrases().join(reg.classified().select("phrase").distinct(), "phrase", "left_anti")
+    return industry.suggest_codes(missed, reg.firms(), reg.tables.industry_codes)
+
+
+def company_history(spark, folder):
+    """Every firm's name and address over time, with the dates from and to which each was valid."""
+    reg = _reg(spark, folder)
+    changes = identity.resolve_keys(
+        cleaning.repair_change_columns(reg.tables.change_log, guarded=True), reg.name_map())
+    return history.company_history(changes, reg.firms(), {"name": reg.labels("rename"), "address": reg.labels("address")})
+
+
+def city_investment_flows(spark, folder):
+    """How many firms of one city hold shares in firms of another, by year."""
+    reg = _reg(spark, folder)
+    held = identity.resolve_keys(reg.corporate(), reg.name_map())
+    links = identity.resolve_keys(held, reg.name_map(), key="holder_key", out="investor_id", split_hot=True)
+    cities = panel.match_city(reg.firms().select("company_id", "city"), reg.tables.city_tiers)
+    return panel.investment_flows(links, cities)
 
 
 # -- ownership graph --------------------------------------------------------------------------
@@ -535,8 +582,12 @@ def upsert_landed_firms(spark, folder):
 def learned_industry_classifier(spark, folder):
     """Predicted industry codes for firms without a declared one, and for held-out ids."""
     reg = _reg(spark, folder)
-    predictions = learn.predict_industry(reg.firms(), reg.classified(), reg.tables.industry_codes)
-    return reg.written("industry_predictions", predictions)
+    reg.classified()
+    # Models hold on to their session, and one that has observed row counts can't be sent to tasks.
+    own = spark.newSession()
+    tables = RegistryTables(own, folder)
+    return reg.written("industry_predictions", lambda: learn.predict_industry(
+        tables.firms, own.read.parquet(reg.path("classified")), tables.industry_codes))
 
 
 def learned_industry_accuracy(spark, folder):

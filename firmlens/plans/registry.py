@@ -6,19 +6,20 @@ panels) are written once as Parquet into a fresh folder inside the session's sha
 folder and read back. That cuts long lineages, lets a lost executor recompute from the written
 table instead of from the raw extracts, and gives every job the same stage tables.
 
-Row counts are not observed during writes: plans that hold Spark ML model functions cannot carry a
-``DataFrame.observe`` in a session that has used one, so counts are taken from the written tables.
+Row counts are observed while the stages are written; reports take them from there.
 """
 
 from __future__ import annotations
 
 import os
 import threading
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmlens.operators import cleaning, graph, identity, industry, ownership, panel, profile, stakes
+from firmlens.functions.observed import RowCounts
 from firmlens.session import ensure_checkpoint_dir, local_path, new_work_folder
 from firmlens.sources.tables import TABLES, RegistryTables
 
@@ -52,6 +53,7 @@ class Registry:
         self.work = work or new_work_folder(spark, "stages")
         self._stages: dict[str, DataFrame] = {}
         self._written_names: list[str] = []
+        self.rows = RowCounts()
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "Registry":
@@ -78,7 +80,7 @@ class Registry:
             if order:
                 df = df.orderBy(*order)
             path = self.path(name)
-            df.write.mode("overwrite").parquet(path)
+            self.rows.watch(name, df).write.mode("overwrite").parquet(path)
             self._stages[name] = self.spark.read.parquet(path)
             self._written_names.append(name)
         return self._stages[name]
@@ -86,9 +88,14 @@ class Registry:
     def path(self, name: str) -> str:
         return f"{self.work}/{name}"
 
-    def written(self, name: str, df: DataFrame) -> DataFrame:
+    def written(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Write a job's own result as a stage table once and serve it from there."""
-        return self._written(name, lambda: df)
+        return self._written(name, build)
+
+    def report(self, name: str, stages: dict[str, str]) -> DataFrame:
+        """A written table (stage, n) of observed row counts; ``stages`` maps its labels to what was watched."""
+        return self._written(name, lambda: self.spark.createDataFrame(
+            [(label, self.rows[watched]) for label, watched in stages.items()], "stage string, n bigint").coalesce(1))
 
     def written_stages(self) -> dict[str, str]:
         """Name and path of every stage table written so far."""
@@ -126,7 +133,7 @@ class Registry:
 
     def aliases(self) -> DataFrame:
         return self._lazy("aliases", lambda: identity.clean_aliases(
-            self.former_names(), self.conflicts()))
+            self.former_names(), self.renames()))
 
     def names(self) -> DataFrame:
         return self._lazy("names", lambda: identity.all_names(self.firms(), self.aliases()))
@@ -199,7 +206,9 @@ class Registry:
             self.industries()))
 
     def wide(self) -> DataFrame:
-        return self._lazy("wide", lambda: profile.flatten_profile(self.profile()))
+        """The panel's rows, from shareholders and codes alone: a large investor's list is never built."""
+        return self._lazy("wide", lambda: profile.flatten_profile(profile.with_nested(
+            self.firms(), shareholders=self.shareholders(), industries=self.industries())))
 
     # -- ownership ----------------------------------------------------------------------------
 
@@ -259,13 +268,17 @@ class Registry:
 
     # -- panel --------------------------------------------------------------------------------
 
+    def _counts(self, kind: str, rows: DataFrame) -> DataFrame:
+        return panel.registration_counts(rows, self.tables.city_tiers,
+                                         watch=lambda step, df: self.rows.watch(f"{kind}_{step}", df))
+
     def counts_direct(self) -> DataFrame:
-        return self._written("counts_direct", lambda: panel.registration_counts(
-            self.direct(), self.tables.city_tiers))
+        return self._written("counts_direct", lambda: self._counts(
+            "direct", self.rows.watch("direct_classified", self.direct())))
 
     def counts_inferred(self) -> DataFrame:
-        return self._written("counts_inferred", lambda: panel.registration_counts(
-            self.applied(), self.tables.city_tiers))
+        return self._written("counts_inferred", lambda: self._counts("inferred", ownership.apply_inferred_class(
+            self.rows.watch("unclassified", self.unclassified()), self.inferred())))
 
     def combined(self) -> DataFrame:
         return self._lazy("combined", lambda: panel.combined_counts(
