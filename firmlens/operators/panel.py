@@ -18,6 +18,7 @@ from firmlens.functions.skew import lookup_join
 from firmlens.functions.substrings import pieces
 from firmlens.functions.text import year_prefix
 from firmlens.operators.cleaning import registration_years
+from firmlens.session import materialize
 
 CLASSES = tuple(range(1, 9))
 PANEL_KEYS = ("city", "tier", "industry", "year")
@@ -143,8 +144,10 @@ def investment_flows(links: DataFrame, cities: DataFrame) -> DataFrame:
     home = cities.groupBy(F.col("company_id").alias("_id")).agg(F.min("city").alias("_city"))
     year = year_prefix("holding_date")
     pairs = links.select("investor_id", "company_id", F.when(year.between(FIRST_YEAR, LAST_YEAR), year).alias("year")).distinct()
+    home = materialize(home, "home-cities")
     for key, name in (("investor_id", "investor_city"), ("company_id", "company_city")):
-        pairs = lookup_join(pairs, home, key, "_id").withColumnRenamed("_city", name).drop("_id")
+        # A lookup reads its rows several times, to find the hot keys first.
+        pairs = lookup_join(materialize(pairs, "investments"), home, key, "_id").withColumnRenamed("_city", name).drop("_id")
     # Each investor's firms are added up first, so that only investors are left to count for a flow.
     by_investor = pairs.groupBy("investor_city", "company_city", "year", "investor_id").agg(F.count(F.lit(1)).alias("n"))
     return by_investor.groupBy("investor_city", "company_city", "year").agg(

@@ -511,7 +511,7 @@ def company_history(spark, folder):
 def city_investment_flows(spark, folder):
     """How many firms of one city hold shares in firms of another, by year."""
     reg = _reg(spark, folder)
-    held = identity.resolve_keys(reg.corporate(), reg.name_map())
+    held = reg.written("corporate_holdings", lambda: identity.resolve_keys(reg.corporate(), reg.name_map()))
     links = identity.resolve_keys(held, reg.name_map(), key="holder_key", out="investor_id", split_hot=True)
     cities = panel.match_city(reg.firms().select("company_id", "city"), reg.tables.city_tiers)
     return panel.investment_flows(links, cities)

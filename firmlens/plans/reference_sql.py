@@ -528,6 +528,76 @@ SELECT 0, NULL,
         WHERE scope IS NOT NULL AND scope NOT IN ('', '-')),
        (SELECT count(*) FROM phrases)"""
 
+FIRM_CITIES = """firm_cities AS (
+  SELECT company_id, city, tier FROM (
+    SELECT f.company_id, d.city, d.tier, row_number() OVER (
+             PARTITION BY f.rowid ORDER BY length(d.city), d.city, d.tier) AS rn
+    FROM (SELECT company_id, city, row_number() OVER () AS rowid FROM firms WHERE city <> '') f
+    JOIN city_tiers d ON contains(d.city, f.city))
+  WHERE rn = 1)"""
+
+
+def _year_in_range(col: str) -> str:
+    return f"CASE WHEN {year_sql(col)} BETWEEN 1940 AND 2017 THEN {year_sql(col)} END"
+
+
+ACTIVE_FIRMS = (_with(*INDUSTRY, FIRM_CITIES, f"""spans AS (
+  SELECT company_id, entry, CASE WHEN left_in IS NOT NULL THEN greatest(entry, left_in) END AS left_in FROM (
+    SELECT company_id, min({_year_in_range('founded')}) AS entry,
+           max(coalesce({_year_in_range('revoked_on')}, CASE WHEN status = '注销' THEN {_year_in_range('approved')} END)) AS left_in
+    FROM firms GROUP BY company_id) WHERE entry IS NOT NULL)""", """counted AS (
+  SELECT DISTINCT s.company_id, entry, left_in, city, tier, code[1:3] AS industry
+  FROM spans s JOIN firm_cities USING (company_id) JOIN (SELECT company_id, unnest(codes) AS code FROM industries) USING (company_id)
+  WHERE length(code) IN (3, 4))""", """cells AS (
+  SELECT city, tier, industry, unnest(range(min(entry), 2018)) AS year FROM counted GROUP BY city, tier, industry)""")
+    + """SELECT city, tier, industry, year::INTEGER AS year, count_if(entry = year)::BIGINT AS entries,
+       count_if(coalesce(left_in = year, false))::BIGINT AS exits,
+       (count_if(entry <= year) - count_if(coalesce(left_in <= year, false)))::BIGINT AS active
+FROM cells JOIN counted USING (city, tier, industry) GROUP BY city, tier, industry, year""")
+CITY_FLOWS = (_with(*IDENTITY, HOLDINGS_REPAIRED, CORPORATE, FIRM_CITIES,
+                    "held AS (" + resolve_sql("corporate", "holder_key, holder_type, amount, holding_date, ratio") + ")",
+                    """links AS (
+  SELECT company_id, investor_id, holding_date FROM (
+    SELECT h.company_id, CASE WHEN m.name IS NOT NULL THEN m.company_id ELSE h.holder_key END AS investor_id, holding_date
+    FROM held h LEFT JOIN name_map m ON h.holder_key = m.name) WHERE length(investor_id) = 32)""",
+                    "home AS (SELECT company_id AS id, min(city) AS city FROM firm_cities GROUP BY company_id)")
+    + f"""SELECT i.city AS investor_city, c.city AS company_city, {_year_in_range('holding_date')} AS year,
+       count(DISTINCT (investor_id, company_id)) AS investments, count(DISTINCT investor_id) AS investors
+FROM links LEFT JOIN home i ON investor_id = i.id LEFT JOIN home c ON company_id = c.id GROUP BY ALL""")
+SUGGESTED_CODES = (_with(*INDUSTRY, """declared AS (
+  SELECT DISTINCT company_id, industry_code AS code FROM firms WHERE industry_code IN (SELECT code FROM industry_codes))""",
+    """uses AS (
+  SELECT DISTINCT company_id, phrase FROM phrases WHERE phrase NOT IN (SELECT phrase FROM classified))""")
+    + """SELECT phrase, code, firms, support, support / firms AS share FROM (
+  SELECT phrase, code, count(*) AS support, row_number() OVER (PARTITION BY phrase ORDER BY count(*) DESC, code) AS rn
+  FROM uses JOIN declared USING (company_id) GROUP BY phrase, code)
+JOIN (SELECT phrase, count(DISTINCT company_id) AS firms FROM uses JOIN declared USING (company_id) GROUP BY phrase)
+  USING (phrase) WHERE rn = 1""")
+_HISTORY_DATE = r"""TRY_CAST(nullif(regexp_replace(regexp_extract(change_date,
+  '^[0-9]{4}(-[0-9]{1,2}-[0-9]{1,2}|/[0-9]{1,2}/[0-9]{1,2}|年[0-9]{1,2}月[0-9]{1,2}日)'), '[年月/]', '-', 'g').rtrim('日'), '') AS DATE)"""
+COMPANY_HISTORY = (_with(f"""change_log_guarded AS (
+  SELECT company_key, change_type, CASE WHEN d THEN "after" ELSE change_date END AS change_date,
+         CASE WHEN d THEN change_date ELSE "before" END AS "before", CASE WHEN d THEN "before" ELSE "after" END AS "after"
+  FROM (SELECT *, NOT regexp_matches(change_date, '{DASHED_DATE}') AND regexp_matches("after", '{DASHED_DATE}') AS d
+        FROM change_log))""", *IDENTITY,
+    "resolved AS (" + resolve_sql("change_log_guarded", 'change_type, change_date, "before", "after"') + ")",
+    f"""daily AS (
+  SELECT company_id, attribute, {_HISTORY_DATE} AS day, "after", "before"
+  FROM resolved JOIN (SELECT DISTINCT CASE list_name WHEN 'rename' THEN 'name' ELSE 'address' END AS attribute, label
+                      FROM type_lists WHERE list_name IN ('rename', 'address')) ON change_type = label
+  WHERE day IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY company_id, attribute, day ORDER BY "after" DESC, "before" DESC) = 1)""",
+    """present AS (
+  SELECT company_id, 'name' AS attribute, min(name) AS value FROM firms GROUP BY company_id
+  UNION ALL SELECT company_id, 'address', min(address) FROM firms GROUP BY company_id)""")
+    + """SELECT company_id, attribute, "after" AS value, day AS valid_from,
+       lead(day) OVER (PARTITION BY company_id, attribute ORDER BY day) AS valid_to FROM daily
+UNION ALL
+SELECT company_id, attribute, "before", NULL, day FROM (
+  SELECT * FROM daily QUALIFY row_number() OVER (PARTITION BY company_id, attribute ORDER BY day) = 1)
+UNION ALL
+SELECT company_id, attribute, value, NULL, NULL FROM present ANTI JOIN daily USING (company_id, attribute)""")
+
 # The direct stakes that integrated_ownership, circular_holdings and final_owners start from.
 DIRECT_STAKES = (_with(*IDENTITY, """reported AS (
   SELECT company_key, holder_key, holder_type, CASE WHEN contains(amount, '%') THEN ratio ELSE amount END AS amount,
@@ -619,4 +689,8 @@ BY_JOB = {
     "first_holder_coverage": FIRST_HOLDER_COVERAGE,
     "holder_coverage": HOLDER_COVERAGE,
     "dictionary_coverage": DICTIONARY_COVERAGE,
+    "active_firms_panel": ACTIVE_FIRMS,
+    "city_investment_flows": CITY_FLOWS,
+    "dictionary_suggestions": SUGGESTED_CODES,
+    "company_history": COMPANY_HISTORY,
 }
