@@ -107,10 +107,10 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
 
 def _without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts without the lines that their deletions cover."""
+    """Texts without the lines that their deletions, the last column, cover."""
     for batch in batches:
         texts, removed = [], []
-        for text, cuts in zip(batch.column("text"), batch.column("_cuts")):
+        for text, cuts in zip(batch.column("text"), batch.columns[-1]):
             if not cuts.is_valid:
                 texts.append(text.as_py())
                 removed.append(0)
@@ -125,11 +125,10 @@ def _without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 keep[start:end + 1] = False  # with its line break
             texts.append(data[keep[:-1]].tobytes().decode())
             removed.append(int(gone.sum()))
-        names = batch.schema.names
-        columns = [pa.array(texts, pa.string()) if name == "text" else batch.column(name)
-                   for name in names if name != "_cuts"]
-        yield pa.RecordBatch.from_arrays([*columns, pa.array(removed, pa.int64())],
-                                         [*(n for n in names if n != "_cuts"), "removed_lines"])
+        names = batch.schema.names[:-1]
+        columns = [pa.array(texts, pa.string()) if name == "text" else column
+                   for name, column in zip(names, batch.columns)]
+        yield pa.RecordBatch.from_arrays([*columns, pa.array(removed, pa.int64())], [*names, "removed_lines"])
 
 
 def delete_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
@@ -148,6 +147,6 @@ def delete_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
                        .select(F.col("doc").alias("_doc"), "_cuts"), "passages")
     texts = docs.select(*others)
     joined = texts.join(cuts, row_id == cuts["_doc"], "left").select(
-        *[texts[name] for name in others], cuts["_cuts"])
+        *[texts[name] for name in others], cuts["_cuts"].alias("_".join(["_cuts", *others])))
     schema = ", ".join(f"`{name}` {kind}" for name, kind in texts.dtypes)
     return joined.mapInArrow(_without_lines, f"{schema}, removed_lines bigint")

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmlens.llm.sequence_tagger import Tagger, codes
+from firmlens.llm.text_arrays import blocks
 
 KINDS = ("email", "ip", "card", "phone")
 Span = tuple[int, int, int]  # start, index of the kind, end
@@ -93,6 +94,12 @@ def _tags(text: str, spans: list[Span]) -> np.ndarray:
     return tags
 
 
+def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in blocks of bounded text size, so that a worker's memory doesn't depend on the texts' length."""
+    for batch in batches:
+        yield from blocks(batch, "text")
+
+
 def train(docs: DataFrame, max_windows: int = TRAINING_WINDOWS, rounds: int = 6) -> Tagger:
     """A tagger for the spans that the rules find in ``docs`` (doc_id, text).
 
@@ -100,9 +107,9 @@ def train(docs: DataFrame, max_windows: int = TRAINING_WINDOWS, rounds: int = 6)
     hash from all texts; these short windows are fitted on the driver.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for part in _small(batches):
             rows = []
-            for text in batch.column("text"):
+            for text in part.column("text"):
                 text = text.as_py() or ""
                 numbers = _window_numbers(text)
                 if numbers:
@@ -173,10 +180,10 @@ def mask(text: str, spans: list[Span]) -> str:
 def mask_documents(docs: DataFrame, tagger: Tagger) -> DataFrame:
     """``docs`` with all columns and the personal data in text masked; null texts stay null."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column("text").to_pylist()
+        for part in _small(batches):
+            texts = part.column("text").to_pylist()
             found = find_spans([t or "" for t in texts], tagger)
             masked = [t and mask(t, spans) for t, (_, spans) in zip(texts, found)]
-            yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(masked, pa.string()))
+            yield part.set_column(part.schema.get_field_index("text"), "text", pa.array(masked, pa.string()))
 
     return docs.mapInArrow(run, docs.schema)

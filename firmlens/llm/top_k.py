@@ -24,6 +24,8 @@ from firmlens.session import materialize
 SCALE = 256
 BINS = 64
 BLOCK_VECTORS = 2048
+# Scores beyond this count as this; they don't fit into 64 bits.
+LARGEST = 1 << 62
 # Below every score: a query with fewer candidates than asked for takes them all.
 _LOWEST = -(1 << 60)
 
@@ -57,6 +59,7 @@ def _scores(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...
                            for x in (queries, candidates))
             order = np.argsort(ids)
             ids, scores = ids[order], left @ right[order].T
+            np.clip(scores, -LARGEST, LARGEST, out=scores)
             scores[query_ids[:, None] == ids[None, :]] = -np.inf
             yield query_ids, low, need, ids, scores
 
@@ -91,13 +94,13 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` highest inner products of each query vector with the rows of ``vectors``.
 
     Both have vec_id and embedding; other columns are ignored. Components are scaled to whole numbers
-    by floor(256 * x), so scores are whole and exact below 2^53. Returns query_id, rank (from 1),
+    by floor(256 * x), so scores are whole, exact below 2^53 and at most 2^62. Returns query_id, rank (from 1),
     vec_id and score; ties go to the smaller vec_id. Rows with a query's own id are no candidates of
     it, a repeated query counts once, and vectors of another length are not compared. Vectors that
     are null, empty or hold null or non-finite components take no part.
     """
     scaled = materialize(_scaled(vectors), "vectors")
-    norm = F.aggregate("values", F.lit(0).cast("bigint"), lambda total, x: total + x * x)
+    norm = F.aggregate("values", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
     size = scaled.agg(F.count(F.lit(1)).alias("n"), F.max(norm).alias("norm")).first()
     count = size["n"] // BLOCK_VECTORS + 1
     candidates = materialize(
@@ -106,7 +109,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
 
     asked = _scaled(queries).dropDuplicates(["id"])
     # No score of two vectors is beyond the largest product of a vector with itself.
-    largest = max(size["norm"] or 0, asked.agg(F.max(norm)).first()[0] or 0)
+    largest = min(int(max(size["norm"] or 0, asked.agg(F.max(norm)).first()[0] or 0)), LARGEST)
     width = 1
     while width * BINS <= 2 * largest:
         width *= BINS

@@ -80,6 +80,14 @@ def test_later_copies_of_passages_are_deleted(spark):
     assert {r.doc_id: [x for x in (r.text or "").split("\n") if WORD.search(x)] for r in found} == wanted
 
 
+def test_no_column_name_is_taken(spark):
+    draw = random.Random(1)
+    text = _sentence(draw, 60)
+    docs = spark.createDataFrame([(1, text, "a"), (2, text, "b")], "doc_id bigint, text string, _cuts string")
+    found = line_dedup.delete_repeated_lines(docs).collect()
+    assert sorted((r.doc_id, r._cuts, r.removed_lines) for r in found) == [(1, "a", 0), (2, "b", 1)]
+
+
 def test_the_short_end_of_a_repeated_passage_is_deleted(spark):
     draw = random.Random(8)
     long, short = _sentence(draw, 60), _sentence(draw, 30)
@@ -107,6 +115,13 @@ def test_top_k_with_ties_and_bad_vectors(spark):
     assert top_k.top_k(few.limit(0), few.limit(0)).count() == 0
 
 
+def test_top_k_with_very_large_components(spark):
+    vectors = [(0, [1e8, 1.0]), (50, [1.0, 0.5]), (1, [-1e8, 1.0]), (2, [1e300, 0.0]), (3, [2.0, 0.0])]
+    table = spark.createDataFrame(vectors, "vec_id bigint, embedding array<double>")
+    found = {(r.query_id, r.rank): (r.vec_id, r.score) for r in top_k.top_k(table, table.filter("vec_id in (0, 50)"), 3).collect()}
+    assert found[0, 1] == (2, 1 << 62) and found[0, 2] == (3, 512 * 25_600_000_000) and found[50, 3] == (3, 512 * 256)
+
+
 def test_language_model_probabilities_add_up(spark, rows):
     docs = spark.createDataFrame(rows, DOCS)
     model = language_model.train(docs, language_model.word_events)
