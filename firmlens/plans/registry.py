@@ -73,14 +73,17 @@ class Registry:
             self._stages[name] = build()
         return self._stages[name]
 
-    def _written(self, name: str, build, order: list[str] | None = None) -> DataFrame:
-        """Write the stage once (sorted when ``order`` is given) and serve the written table."""
+    def _written(self, name: str, build, order: list[str] | None = None, watch: bool = True) -> DataFrame:
+        """Write the stage once (sorted when ``order`` is given) and serve the written table.
+
+        Its rows are counted with ``watch``, which plans that hold a learned model don't allow.
+        """
         if name not in self._stages:
             df = build()
             if order:
                 df = df.orderBy(*order)
             path = self.path(name)
-            self.rows.watch(name, df).write.mode("overwrite").parquet(path)
+            (self.rows.watch(name, df) if watch else df).write.mode("overwrite").parquet(path)
             self._stages[name] = self.spark.read.parquet(path)
             self._written_names.append(name)
         return self._stages[name]
@@ -90,7 +93,7 @@ class Registry:
 
     def written(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Write a job's own result as a stage table once and serve it from there."""
-        return self._written(name, build)
+        return self._written(name, build, watch=False)
 
     def report(self, name: str, stages: dict[str, str]) -> DataFrame:
         """A written table (stage, n) of observed row counts; ``stages`` maps its labels to what was watched."""
