@@ -153,16 +153,15 @@ def pack(pieces: DataFrame, sequence_tokens: int = 2048) -> DataFrame:
                   Window.partitionBy("length").orderBy("bucket")) - F.col("n")).alias("before")))
     numbered = numbered.join(before, ["length", "bucket"]).withColumn(
         "number", F.col("before") + F.col("within"))
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        starts = (places[:, 0] << 44) + places[:, 1]
-        for batch in batches:
-            length, number = (batch.column(c).to_numpy() for c in ("length", "number"))
-            at = places[np.searchsorted(starts, (length << 44) + number, side="right") - 1]
-            turn = number - at[:, 1]
-            yield (batch.drop_columns(["number"])
-                   .append_column("sequence_id", pa.array(at[:, 3] + turn // at[:, 2]))
-                   .append_column("offset", pa.array(at[:, 4] + turn % at[:, 2] * length)))
-
-    return numbered.select(*pieces.columns, "number").mapInArrow(
-        run, ", ".join(f"{name} {kind}" for name, kind in pieces.dtypes)
-        + ", sequence_id bigint, offset bigint")
+    # Each combination uses up a length or nearly so: a few thousand entries in all, at any scale.
+    by_length: dict[int, list[tuple[int, ...]]] = {}
+    for length, *entry in places.tolist():
+        by_length.setdefault(length, []).append(tuple(entry))
+    table = pieces.sparkSession.createDataFrame(
+        list(by_length.items()), "length bigint, entries array<struct<first: bigint, n: bigint, sequence: bigint, at: bigint>>")
+    placed = numbered.join(F.broadcast(table), "length").withColumn(
+        "entry", F.element_at(F.filter("entries", lambda x: x["first"] <= F.col("number")), -1))
+    turn = F.col("number") - F.col("entry.first")
+    return placed.select(
+        *pieces.columns, (F.col("entry.sequence") + F.expr("(number - entry.first) div entry.n")).alias("sequence_id"),
+        (F.col("entry.at") + turn % F.col("entry.n") * F.col("length")).alias("offset"))
