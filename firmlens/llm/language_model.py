@@ -38,7 +38,8 @@ START, END = np.uint64(1), np.uint64(2)
 
 # For a block of texts: the distinct pairs' contexts and symbols, each event's pair, and where each
 # text's events start, then their number.
-Events = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]
+Found = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+Events = Callable[[pa.RecordBatch], Found]
 
 
 def word_events(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -59,7 +60,9 @@ def character_events(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.
     codes = np.repeat(language, np.diff(offsets)) | data
     for back in (1, 2, 3):
         codes[back:] |= data[:-back].astype(np.uint64) << np.uint64(8 * back)
-    codes, which = np.unique(codes, return_inverse=True)
+    # A hash table is many times faster here than sorting every byte's code.
+    coded = pa.array(codes).dictionary_encode()
+    codes, which = coded.dictionary.to_numpy(), coded.indices.to_numpy()
     language, last = codes >> np.uint64(32) << np.uint64(32), codes & np.uint64(0xFF)
     return mix(codes ^ last), mix(language | last | np.uint64(0x100)), which, offsets
 
@@ -184,10 +187,12 @@ def _tail(counts: np.ndarray) -> list[int]:
     return [*np.bincount(np.minimum(counts, 5).astype(np.int64), minlength=6)[1:5].tolist(), len(counts)]
 
 
-def train(texts: DataFrame, events: Events) -> KneserNey:
+def train(texts: DataFrame, events: Events,
+          chosen: Callable[[pa.RecordBatch, Found], np.ndarray] | None = None) -> KneserNey:
     """Count a model on the rows of ``texts``, which have the columns that ``events`` reads.
 
-    Null texts count as empty. Without rows every symbol is equally likely.
+    ``chosen`` may decide from a block and its events which of its texts count (for models without end
+    events). Null texts count as empty. Without rows every symbol is equally likely.
     """
     size = texts.agg(F.sum(F.octet_length("text")), F.count(F.lit(1))).first()
     shards = min((size[0] or 0) // SHARD_BYTES + 1, 1 << 16)
@@ -196,8 +201,11 @@ def train(texts: DataFrame, events: Events) -> KneserNey:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in blocks(batch, "text", COUNT_BLOCK):
-                contexts, symbols, which, _ = events(part)
+                contexts, symbols, which, first = found = events(part)
+                if chosen:
+                    which = which[np.repeat(chosen(part, found), np.diff(first))]
                 n = np.bincount(which, minlength=len(contexts)).astype(np.uint32)
+                contexts, symbols, n = contexts[n > 0], symbols[n > 0], n[n > 0]
                 order = np.argsort(contexts)
                 rows = list(_dealt(contexts[order], shards, contexts[order], symbols[order], n[order]))
                 yield pa.RecordBatch.from_arrays(
@@ -257,8 +265,13 @@ def train(texts: DataFrame, events: Events) -> KneserNey:
                      symbol_sums, int(pair_sums[5]), int(pair_sums[6]), size[1])
 
 
-def score_block(model: KneserNey, part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The log10 probability of each text and its number of events."""
-    contexts, symbols, which, first = model.events(part)
+def score_events(model: KneserNey, found: Found) -> tuple[np.ndarray, np.ndarray]:
+    """The log10 probability of each text and its number of events, given the events of a block."""
+    contexts, symbols, which, first = found
     total = np.concatenate([[0], np.cumsum(model.log10(contexts, symbols)[which])])
     return total[first[1:]] - total[first[:-1]], np.diff(first)
+
+
+def score_block(model: KneserNey, part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The same for a block of texts."""
+    return score_events(model, model.events(part))
