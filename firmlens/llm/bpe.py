@@ -16,6 +16,7 @@ import json
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -55,6 +56,12 @@ def _byte_characters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def _packed(tokens: np.ndarray, lengths: np.ndarray) -> list[bytes]:
+    """Each word's tokens as unsigned 32-bit integers, given all tokens end to end."""
+    packed, ends = tokens.astype(np.uint32).tobytes(), (4 * np.cumsum(lengths)).tolist()
+    return [packed[start:end] for start, end in zip([0, *ends], ends)]
+
+
 class ByteBpe:
     """A byte-level BPE vocabulary from the text of a tokenizers JSON file."""
 
@@ -73,7 +80,12 @@ class ByteBpe:
             self.bytes_of[i] = word
         for word, i in self.special.items():
             self.bytes_of[i] = word.encode()
-        self.longest = max(map(len, self.id_of))
+        # The lengths of the longer tokens that begin with the same three bytes, longest first.
+        lengths: dict[bytes, set[int]] = {}
+        for word in self.id_of:
+            if len(word) > 2:
+                lengths.setdefault(word[:3], set()).add(len(word))
+        self.lengths_of = {start: (*sorted(found, reverse=True), 2, 1) for start, found in lengths.items()}
         # The merge that makes a token: its number and its two sides; -1 for single bytes.
         self.rank, self.left, self.right = np.full(size, -1), np.arange(size), np.arange(size)
         self.merge_of = {}
@@ -116,16 +128,17 @@ class ByteBpe:
         return apart
 
     def _longest_matches(self, word: bytes) -> list[int]:
-        found, at, id_of = [], 0, self.id_of
+        found, at, token_of, lengths_of = [], 0, self.id_of.get, self.lengths_of.get
         while at < len(word):
-            end = min(len(word), at + self.longest)
-            while word[at:end] not in id_of:
-                end -= 1
-            found.append(id_of[word[at:end]])
-            at = end
+            for length in lengths_of(word[at:at + 3], (2, 1)):
+                token = token_of(word[at:at + length])
+                if token is not None:
+                    break
+            found.append(token)
+            at += length
         return found
 
-    def merge_all(self, words: list[bytes]) -> list[list[int]]:
+    def merge_all(self, words: list[bytes]) -> list[bytes]:
         """BPE step by step, one merge in every word at a time: the earliest, of equal ones the leftmost."""
         tokens = self._byte_tokens[np.frombuffer(b"".join(words), np.uint8)]
         owner = np.repeat(np.arange(len(words)), [len(word) for word in words])
@@ -150,8 +163,7 @@ class ByteBpe:
             at -= np.arange(len(at))
             near = np.concatenate([at, at[at > 0] - 1])
             numbers[near] = merges(near)
-        return [part.tolist() for part in
-                np.split(tokens, np.searchsorted(owner, np.arange(1, len(words))))]
+        return _packed(tokens, np.bincount(owner, minlength=len(words)))
 
     def merge_long(self, word: bytes) -> list[int]:
         """The same for one word of any length, with a queue of merges."""
@@ -177,11 +189,12 @@ class ByteBpe:
             offer(i, after[i])
         return [t for t in tokens if t >= 0]
 
-    def encode_words(self, words: list[bytes]) -> list[list[int]]:
-        """The token ids of each word."""
-        found = [self._longest_matches(word) for word in words]
-        flat = np.array([t for tokens in found for t in tokens], np.int64)
-        owner = np.repeat(np.arange(len(found)), [len(tokens) for tokens in found])
+    def encode_words(self, words: list[bytes]) -> list[bytes]:
+        """The token ids of each word, packed."""
+        proposed = [self._longest_matches(word) for word in words]
+        flat = np.fromiter(chain.from_iterable(proposed), np.int64)
+        lengths = np.fromiter(map(len, proposed), np.int64, len(proposed))
+        found, owner = _packed(flat, lengths), np.repeat(np.arange(len(proposed)), lengths)
         inner = np.flatnonzero(owner[1:] == owner[:-1])
         failing = ~self.compatible(flat[inner], flat[inner + 1])
         again = np.unique(owner[inner[failing]]).tolist()
@@ -190,7 +203,7 @@ class ByteBpe:
             found[i] = tokens
         for i in again:
             if len(words[i]) > LONG_WORD:
-                found[i] = self.merge_long(words[i])
+                found[i] = array("I", self.merge_long(words[i])).tobytes()
         return found
 
     def encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -213,10 +226,9 @@ class ByteBpe:
         plain = [i for i, word in enumerate(words) if word not in self.special]
         encoded = dict(zip(plain, self.encode_words([words[i].encode() for i in plain])))
         for i, word in enumerate(words):
-            ids = encoded[i] if i in encoded else [self.special[word]]
-            self.known[keys[new[i]]] = array("I", ids).tobytes()
+            self.known[keys[new[i]]] = encoded[i] if i in encoded else array("I", [self.special[word]]).tobytes()
         parts = [self.known[key] for key in keys]
-        lengths = np.array([len(p) for p in parts]) // 4
+        lengths = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
         ids = np.frombuffer(b"".join(parts), np.uint32)
         at = np.cumsum(lengths) - lengths
         total = np.concatenate([[0], np.cumsum(lengths[which])])
