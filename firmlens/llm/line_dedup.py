@@ -146,7 +146,8 @@ def delete_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     cuts = materialize(cuts.groupBy("doc").agg(F.collect_list(F.struct("pos", "lines")).alias("_cuts"))
                        .select(F.col("doc").alias("_doc"), "_cuts"), "passages")
     texts = docs.select(*others)
-    joined = texts.join(cuts, row_id == cuts["_doc"], "left").select(
+    # The deletions grow with the corpus, so they are joined by a shuffle at any size, never broadcast.
+    joined = texts.join(cuts.hint("merge"), row_id == cuts["_doc"], "left").select(
         *[texts[name] for name in others], cuts["_cuts"].alias("_".join(["_cuts", *others])))
     schema = ", ".join(f"`{name}` {kind}" for name, kind in texts.dtypes)
     return joined.mapInArrow(_without_lines, f"{schema}, removed_lines bigint")
