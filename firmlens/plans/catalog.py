@@ -600,3 +600,18 @@ def learned_industry_accuracy(spark, folder):
 def daily_registry_refresh(spark, folder):
     """One scheduled run from landed lines to the panel; one row per written stage table."""
     return refresh.run_refresh(spark, folder)
+
+
+def resolve_holdings_by_date(spark, folder):
+    """Every holding with the firm that bore the stated name on the holding's date."""
+    reg = _reg(spark, folder)
+    names = reg.written("company_history", lambda: company_history(spark, folder)).filter(
+        (F.col("attribute") == "name") & (F.char_length("company_id") == 32))
+    return history.resolve_by_date(reg.holdings_repaired(), names, reg.name_map())
+
+
+def firm_survival(spark, folder):
+    """The share of firms still active at each age, by ownership class and industry group."""
+    reg = _reg(spark, folder)
+    classes = reg.direct().select("company_id", "class").unionByName(reg.applied().select("company_id", "class"))
+    return history.survival(history.life_spans(reg.firms()), classes, panel.industry_groups(reg.industries(), "codes"))

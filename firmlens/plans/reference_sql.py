@@ -598,6 +598,34 @@ SELECT company_id, attribute, "before", NULL, day FROM (
 UNION ALL
 SELECT company_id, attribute, value, NULL, NULL FROM present ANTI JOIN daily USING (company_id, attribute)""")
 
+HOLDINGS_BY_DATE = (_with(*IDENTITY, HOLDINGS_REPAIRED, f"history AS ({COMPANY_HISTORY})", f"""dated AS (
+  SELECT DISTINCT *, {_HISTORY_DATE.replace('change_date', 'holding_date')} AS day FROM holdings_repaired)""", """bearers AS (
+  SELECT company_key, day, min(company_id) AS bearer FROM (SELECT DISTINCT company_key, day FROM dated)
+  JOIN history ON attribute = 'name' AND length(company_id) = 32 AND value = company_key
+    AND (valid_from IS NULL OR valid_from <= day) AND (valid_to IS NULL OR valid_to > day)
+  WHERE day IS NOT NULL GROUP BY company_key, day HAVING count(DISTINCT company_id) = 1)""", """keyed AS (
+  SELECT d.*, bearer, CASE WHEN m.name IS NOT NULL THEN m.company_id ELSE d.company_key END AS id
+  FROM dated d LEFT JOIN bearers b ON d.company_key = b.company_key AND d.day = b.day
+  LEFT JOIN name_map m ON d.company_key = m.name)""")
+    + """SELECT company_key, holder_key, holder_type, amount, holding_date, ratio,
+       coalesce(bearer, CASE WHEN length(id) = 32 THEN id END) AS company_id,
+       CASE WHEN bearer IS NOT NULL THEN 'date' WHEN length(id) = 32 THEN 'key' END AS how FROM keyed""")
+FIRM_SURVIVAL = (_with(*OWNERSHIP_STAGES, f"""spans AS (
+  SELECT company_id, greatest(entry, left_in) AS until, entry, left_in IS NOT NULL AS gone FROM (
+    SELECT company_id, min({_year_in_range('founded')}) AS entry,
+           max(coalesce({_year_in_range('revoked_on')}, CASE WHEN status = '注销' THEN {_year_in_range('approved')} END)) AS left_in
+    FROM firms GROUP BY company_id) WHERE entry IS NOT NULL)""", """members AS (
+  SELECT DISTINCT company_id, class, code[1:3] AS industry,
+         CASE WHEN gone THEN until ELSE 2017 END - entry AS lifetime, gone
+  FROM spans JOIN (SELECT company_id, class FROM direct UNION SELECT company_id, class FROM applied) USING (company_id)
+  JOIN (SELECT company_id, unnest(codes) AS code FROM industries) USING (company_id) WHERE length(code) IN (3, 4))""",
+    """ages AS (
+  SELECT class, industry, unnest(range(max(lifetime) + 1)) AS age FROM members GROUP BY class, industry)""", """risks AS (
+  SELECT class, industry, age, count_if(lifetime >= age) AS at_risk, count_if(lifetime = age AND gone) AS exits
+  FROM ages JOIN members USING (class, industry) GROUP BY class, industry, age)""")
+    + """SELECT class, industry, age::INTEGER AS age, at_risk::BIGINT AS at_risk, exits::BIGINT AS exits,
+       product(1 - exits / at_risk) OVER (PARTITION BY class, industry ORDER BY age) AS survival FROM risks""")
+
 # The direct stakes that integrated_ownership, circular_holdings and final_owners start from.
 DIRECT_STAKES = (_with(*IDENTITY, """reported AS (
   SELECT company_key, holder_key, holder_type, CASE WHEN contains(amount, '%') THEN ratio ELSE amount END AS amount,
@@ -693,4 +721,6 @@ BY_JOB = {
     "city_investment_flows": CITY_FLOWS,
     "dictionary_suggestions": SUGGESTED_CODES,
     "company_history": COMPANY_HISTORY,
+    "resolve_holdings_by_date": HOLDINGS_BY_DATE,
+    "firm_survival": FIRM_SURVIVAL,
 }
