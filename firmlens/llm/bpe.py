@@ -80,12 +80,12 @@ class ByteBpe:
             self.bytes_of[i] = word
         for word, i in self.special.items():
             self.bytes_of[i] = word.encode()
-        # The lengths of the longer tokens that begin with the same three bytes, longest first.
+        # The lengths of the longer tokens that begin with the same four bytes, longest first.
         lengths: dict[bytes, set[int]] = {}
         for word in self.id_of:
-            if len(word) > 2:
-                lengths.setdefault(word[:3], set()).add(len(word))
-        self.lengths_of = {start: (*sorted(found, reverse=True), 2, 1) for start, found in lengths.items()}
+            if len(word) > 3:
+                lengths.setdefault(word[:4], set()).add(len(word))
+        self.lengths_of = {start: (*sorted(found, reverse=True), 3, 2, 1) for start, found in lengths.items()}
         # The merge that makes a token: its number and its two sides; -1 for single bytes.
         self.rank, self.left, self.right = np.full(size, -1), np.arange(size), np.arange(size)
         self.merge_of = {}
@@ -129,10 +129,10 @@ class ByteBpe:
 
     def _longest_matches(self, word: bytes) -> list[int]:
         found, at, token_of, lengths_of = [], 0, self.id_of.get, self.lengths_of.get
-        while at < len(word):
-            for length in lengths_of(word[at:at + 3], (2, 1)):
-                token = token_of(word[at:at + length])
-                if token is not None:
+        size = len(word)
+        while at < size:
+            for length in lengths_of(word[at:at + 4], (3, 2, 1)):
+                if at + length <= size and (token := token_of(word[at:at + length])) is not None:
                     break
             found.append(token)
             at += length
