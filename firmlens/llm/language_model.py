@@ -3,8 +3,8 @@
 The model predicts a symbol from its context: a word from the word before it, or a character from
 those before it. Tasks count pairs of context and symbol per block of texts and deal the counts out
 by context hash as packed arrays. Each receiving task merges one range of hashes and writes sorted
-arrays into the shared checkpoint folder: the pairs' hashes and counts, and each context's totals.
-Continuation counts of symbols are dealt out and written the same way.
+arrays into one file of the shared checkpoint folder: the pairs' hashes and counts, and each context's
+totals. Continuation counts of symbols are dealt out and written the same way.
 
 Nothing of the model passes through Spark's driver but file names and a few sums. Workers map only the
 pages they look up, so the model may be larger than their memory.
@@ -35,6 +35,11 @@ from firmlens.session import new_work_folder
 SHARD_BYTES = 8 << 20
 COUNT_BLOCK = 4 << 20
 START, END = np.uint64(1), np.uint64(2)
+# The arrays of a file in their order; wider ones come first, so that all are aligned.
+KINDS = {"pair": np.uint64, "context": np.uint64, "total": np.uint64, "symbol": np.uint64,
+         "n": np.uint32, "ones": np.uint32, "twos": np.uint32, "more": np.uint32}
+# Every block of texts looks into every file, so a worker keeps the files of a whole model mapped.
+MAPPED_FILES = 1 << 14
 
 # For a block of texts: the distinct pairs' contexts and symbols, each event's pair, and where each
 # text's events start, then their number.
@@ -77,31 +82,38 @@ def _shard(hashes: np.ndarray, shards: int) -> np.ndarray:
 
 
 def _save(folder: str, **arrays: np.ndarray) -> str:
-    """Write arrays under a name of their own, so that a repeated task can't disturb a reader."""
+    """Write arrays into one file with a name of its own, so that a repeated task can't disturb a reader."""
     store, path = fs.FileSystem.from_uri(folder) if "://" in folder or folder.startswith("file:") else (
         fs.LocalFileSystem(), folder)
     store.create_dir(path, recursive=True)
     name = uuid.uuid4().hex
-    for kind, values in arrays.items():
-        with store.open_output_stream(f"{path}/{name}.{kind}") as out:
-            out.write(np.ascontiguousarray(values).tobytes())
+    with store.open_output_stream(f"{path}/{name}") as out:
+        out.write(np.array([len(arrays.get(kind, ())) for kind in KINDS], np.uint64).tobytes())
+        for kind, dtype in KINDS.items():
+            if kind in arrays:
+                out.write(arrays[kind].astype(dtype).tobytes())
     return name
 
 
-@lru_cache(maxsize=4096)
-def _mapped(folder: str, name: str, kind: str) -> np.ndarray:
-    """One array, mapped from the shared folder or else from an unnamed local copy."""
-    dtype = np.uint32 if kind in ("n", "ones", "twos", "more") else np.uint64
+@lru_cache(maxsize=MAPPED_FILES)
+def _mapped(folder: str, name: str) -> dict[str, np.ndarray]:
+    """The arrays of one file, mapped from the shared folder or else from an unnamed local copy."""
     store, path = fs.FileSystem.from_uri(folder) if "://" in folder or folder.startswith("file:") else (
         fs.LocalFileSystem(), folder)
-    path = f"{path}/{name}.{kind}"
+    path = f"{path}/{name}"
     if isinstance(store, fs.LocalFileSystem):
-        return np.memmap(path, dtype, "r") if os.path.getsize(path) else np.zeros(0, dtype)
-    with tempfile.TemporaryFile() as copy, store.open_input_stream(path) as source:
-        while chunk := source.read(1 << 24):
-            copy.write(chunk)
-        copy.flush()
-        return np.memmap(copy, dtype, "r") if copy.tell() else np.zeros(0, dtype)
+        whole = np.memmap(path, np.uint8, "r")
+    else:
+        with tempfile.TemporaryFile() as copy, store.open_input_stream(path) as source:
+            while chunk := source.read(1 << 24):
+                copy.write(chunk)
+            copy.flush()
+            whole = np.memmap(copy, np.uint8, "r")
+    # Plain arrays, because slices of a memmap cost several times as much.
+    whole, arrays, at = np.asarray(whole), {}, 8 * len(KINDS)
+    for (kind, dtype), size in zip(KINDS.items(), whole[:at].view(np.uint64).tolist()):
+        arrays[kind] = whole[at:(at := at + size * np.dtype(dtype).itemsize)].view(dtype)
+    return arrays
 
 
 def _merge(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -145,12 +157,11 @@ class KneserNey:
         found = [np.zeros(len(distinct)) for _ in kinds]
         edges = np.searchsorted(_shard(distinct, len(names)), np.arange(len(names) + 1))
         for name, start, end in zip(names, edges[:-1], edges[1:]):
-            keys = _mapped(self.folder, name, key)
-            if start < end and len(keys):
+            if start < end and len(keys := (arrays := _mapped(self.folder, name))[key]):
                 at = np.minimum(np.searchsorted(keys, distinct[start:end]), len(keys) - 1)
                 hit = keys[at] == distinct[start:end]
                 for values, kind in zip(found, kinds):
-                    values[start:end][hit] = _mapped(self.folder, name, kind)[at[hit]]
+                    values[start:end][hit] = arrays[kind][at[hit]]
         return [values[which] for values in found]
 
     def log10(self, contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
@@ -188,14 +199,16 @@ def _tail(counts: np.ndarray) -> list[int]:
 
 
 def train(texts: DataFrame, events: Events,
-          chosen: Callable[[pa.RecordBatch, Found], np.ndarray] | None = None) -> KneserNey:
+          chosen: Callable[[pa.RecordBatch, Found], np.ndarray] | None = None,
+          shard_bytes: int | None = None) -> KneserNey:
     """Count a model on the rows of ``texts``, which have the columns that ``events`` reads.
 
     ``chosen`` may decide from a block and its events which of its texts count (for models without end
-    events). Null texts count as empty. Without rows every symbol is equally likely.
+    events). Null texts count as empty. Without rows every symbol is equally likely. ``shard_bytes`` of text
+    have their pairs merged in one task, SHARD_BYTES unless given.
     """
     size = texts.agg(F.sum(F.octet_length("text")), F.count(F.lit(1))).first()
-    shards = min((size[0] or 0) // SHARD_BYTES + 1, 1 << 16)
+    shards = min((size[0] or 0) // (shard_bytes or SHARD_BYTES) + 1, 1 << 16)
     folder = new_work_folder(texts.sparkSession, "language-model")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -220,9 +233,8 @@ def train(texts: DataFrame, events: Events,
                 merged, n = _merge(pair_hashes(contexts, symbols), n.astype(np.int64))
                 contexts, symbols = contexts[at], symbols[at]
                 keys, total, *follow = _merge(contexts, n, n == 1, n == 2, n > 2) if len(n) else [contexts] * 5
-                name = _save(folder, pair=merged, n=n.astype(np.uint32), context=keys,
-                             total=total.astype(np.uint64), **{
-                                 k: v.astype(np.uint32) for k, v in zip(("ones", "twos", "more"), follow)})
+                name = _save(folder, pair=merged, n=n, context=keys, total=total,
+                             **dict(zip(("ones", "twos", "more"), follow)))
                 before, contexts_of = np.unique(symbols, return_counts=True)
                 rows = list(_dealt(before, shards, before, contexts_of.astype(np.uint32)))
                 words_, starts = int(total.sum()), int(total[keys == START].sum())
@@ -238,7 +250,7 @@ def train(texts: DataFrame, events: Events,
             for shard, row in zip(batch.column("to").to_pylist(), batch.column("parts")):
                 keys, n = _merge(*_joined(row, np.uint64, np.uint32))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([_save(folder, symbol=keys, n=n.astype(np.uint32))]), pa.array([shard]),
+                    [pa.array([_save(folder, symbol=keys, n=n)]), pa.array([shard]),
                      pa.array([_tail(n)], pa.list_(pa.int64()))], ["name", "shard", "sums"])
 
     counted = texts.mapInArrow(count, "shard bigint, a binary, b binary, c binary").groupBy("shard").agg(
@@ -254,9 +266,7 @@ def train(texts: DataFrame, events: Events,
 
     def in_order(files: list) -> list[str]:
         names = {row["shard"]: row["name"] for row in files}
-        nothing = np.zeros(0, np.uint64)
-        kinds = ("pair", "n", "context", "total", "ones", "twos", "more", "symbol")
-        empty = _save(folder, **{k: nothing for k in kinds}) if len(names) < shards else ""
+        empty = _save(folder) if len(names) < shards else ""
         return [names.get(shard, empty) for shard in range(shards)]
 
     pair_sums = np.sum([row["sums"] for row in pair_files] or [[0] * 7], axis=0)

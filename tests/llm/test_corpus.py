@@ -134,6 +134,17 @@ def test_language_model_probabilities_add_up(spark, rows):
     assert np.isfinite(nothing.log10(symbols[:1], symbols[:1])).all()
 
 
+def test_files_of_a_large_language_model_stay_mapped(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "SHARD_BYTES", 8)
+    text = " ".join(f"word{n}" for n in range(1000))
+    model = language_model.train(spark.createDataFrame([(text,)], "text string"), language_model.word_events)
+    contexts, symbols, *_ = language_model.word_events(pa.record_batch({"text": [text]}))
+    first = model.log10(contexts, symbols)
+    opened = language_model._mapped.cache_info().misses
+    assert np.array_equal(model.log10(contexts, symbols), first)
+    assert language_model._mapped.cache_info().misses == opened
+
+
 def test_quality_statistics_and_bands(spark):
     draw = random.Random(9)
     rows = [(i, _sentence(draw, 80), "en") for i in range(200)]
