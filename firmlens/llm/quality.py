@@ -27,6 +27,8 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 # Interquartile ranges beyond the quartiles that are still ordinary.
 BAND = 10.0
+# Characters repeat far more than words, so the pairs of more text fit into one task.
+SHARD_BYTES = 32 << 20
 
 _SYMBOLS = np.zeros(256, bool)
 _SYMBOLS[list(b"#*$%&|<>")] = True
@@ -84,7 +86,7 @@ def ordinary_model(texts: DataFrame) -> KneserNey:
     The second count scores each text again with the first model to see whether it lies there. That takes
     less than to write or shuffle all texts with their scores.
     """
-    everything = train(texts, character_events)
+    everything = train(texts, character_events, shard_bytes=SHARD_BYTES)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -99,7 +101,8 @@ def ordinary_model(texts: DataFrame) -> KneserNey:
 
     quartiles = _quartiles(texts.mapInArrow(run, "lang string, surprise double"))
     return train(_with_quartiles(texts, quartiles).select(
-        "text", "lang", F.col("_q")[0].alias("low"), F.col("_q")[1].alias("high")), character_events, ordinary)
+        "text", "lang", F.col("_q")[0].alias("low"), F.col("_q")[1].alias("high")), character_events, ordinary,
+        SHARD_BYTES)
 
 
 def judge(docs: DataFrame, band: float = BAND) -> DataFrame:

@@ -145,6 +145,11 @@ def test_files_of_a_large_language_model_stay_mapped(spark, monkeypatch):
     assert language_model._mapped.cache_info().misses == opened
 
 
+def test_character_models_have_fewer_files_than_word_models(spark):
+    docs = spark.createDataFrame([("a b" * 3_000_000, "en")], "text string, lang string")
+    assert len(quality.ordinary_model(docs).pairs) == 1
+
+
 def test_quality_statistics_and_bands(spark):
     draw = random.Random(9)
     rows = [(i, _sentence(draw, 80), "en") for i in range(200)]
