@@ -45,7 +45,8 @@ def _paired(state: DataFrame, candidates: DataFrame, count: int) -> DataFrame:
     queries = (state.groupBy("dims", F.pmod(F.xxhash64("id"), size).alias("part"))
                .agg(F.collect_list(F.struct("id", "values", "low", "need")).alias("queries"))
                .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(count - 1)))))
-    return queries.join(candidates, ["dims", "block"]).select("queries", "candidates")
+    # Vectors take many times their size in files, so a table that looks small must not be broadcast.
+    return queries.join(candidates.hint("merge"), ["dims", "block"]).select("queries", "candidates")
 
 
 def _scores(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from firmlens.llm import language_model, line_dedup, near_dup, quality, top_k, toxicity
 from firmlens.llm.text_arrays import blocks
+from firmlens.session import materialize
 
 DOCS = "doc_id bigint, text string, lang string, class string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -115,6 +116,17 @@ def test_top_k_with_ties_and_bad_vectors(spark):
     assert top_k.top_k(few.limit(0), few.limit(0)).count() == 0
 
 
+def test_top_k_never_broadcasts_vectors(spark, capsys):
+    vectors = spark.createDataFrame([(i, 1, [i]) for i in range(9)], "id bigint, dims int, values array<bigint>")
+    candidates = materialize(vectors.groupBy("dims", F.lit(0).alias("block")).agg(
+        F.collect_list(F.struct("id", "values")).alias("candidates")), "candidates")
+    state = vectors.withColumns({"low": F.lit(0).cast("bigint"), "need": F.lit(5).cast("bigint")})
+    paired = top_k._paired(state, candidates, 1)
+    paired.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert paired.count() == 1
+
+
 def test_top_k_with_very_large_components(spark):
     vectors = [(0, [1e8, 1.0]), (50, [1.0, 0.5]), (1, [-1e8, 1.0]), (2, [1e300, 0.0]), (3, [2.0, 0.0])]
     table = spark.createDataFrame(vectors, "vec_id bigint, embedding array<double>")
