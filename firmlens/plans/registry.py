@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from firmlens.operators import cleaning, graph, identity, industry, ownership, panel, profile, stakes
 from firmlens.functions.observed import RowCounts
-from firmlens.session import ensure_checkpoint_dir, local_path, new_work_folder
+from firmlens.session import ensure_checkpoint_dir, local_path, materialize, new_work_folder
 from firmlens.sources.tables import TABLES, RegistryTables
 
 _OPEN: dict[tuple[str, str], "Registry"] = {}
@@ -215,6 +215,10 @@ class Registry:
 
     # -- ownership ----------------------------------------------------------------------------
 
+    def owned(self) -> DataFrame:
+        """The wide rows, written: classes and holder rules read them many times."""
+        return self._lazy("owned", lambda: materialize(self.wide(), "wide"))
+
     def links(self) -> DataFrame:
         """Holdings between two resolved companies, with the repaired ratio text."""
         return self._written("links", lambda: graph.holder_links(
@@ -233,15 +237,15 @@ class Registry:
             self.tables.form_classes))
 
     def direct(self) -> DataFrame:
-        return self._lazy("direct", lambda: ownership.classify_legal_form(self.wide(), self.forms()))
+        return self._lazy("direct", lambda: ownership.classify_legal_form(self.owned(), self.forms()))
 
     def unclassified(self) -> DataFrame:
         return self._lazy("unclassified", lambda: ownership.unclassified_companies(
-            self.wide(), self.forms()))
+            self.owned(), self.forms()))
 
     def holder_classes(self) -> DataFrame:
         return self._lazy("holder_classes", lambda: ownership.holder_classes(
-            self.wide(), self.forms()))
+            self.owned(), self.forms()))
 
     def slots(self) -> DataFrame:
         return self._lazy("slots", lambda: ownership.explode_holders(self.wide()))
