@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from firmlens.functions.skew import lookup_join
 from firmlens.functions.text import pct_ratio
+from firmlens.session import materialize
 
 UNKNOWN_CLASS = 8
 # Order in which a form listed in several classes is given one class by holder_classes.
@@ -108,7 +109,8 @@ def infer_foreign_or_joint(cands: DataFrame, exploded: DataFrame, classes: DataF
     """
     lookup = classes.select(F.col("name").alias("_holder_name"), "class").distinct()
     slots = exploded.join(cands.select("company_id").distinct(), "company_id", "left_semi")
-    looked_up = lookup_join(slots, lookup, "holder_key", "_holder_name", "left") \
+    # A lookup reads its rows several times, to find the hot keys first.
+    looked_up = lookup_join(materialize(slots, "holder-slots"), lookup, "holder_key", "_holder_name", "left") \
         .select("company_id", F.coalesce("class", F.lit(UNKNOWN_CLASS)).alias("class"))
     per_firm = looked_up.groupBy("company_id").agg(
         F.count(F.lit(1)).alias("_n"),

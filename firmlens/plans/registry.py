@@ -251,7 +251,7 @@ class Registry:
         return self._lazy("slots", lambda: ownership.explode_holders(self.wide()))
 
     def candidates(self) -> DataFrame:
-        return self._lazy("candidates", lambda: ownership.candidates(self.unclassified()))
+        return self._lazy("candidates", lambda: materialize(ownership.candidates(self.unclassified()), "candidates"))
 
     def rule(self, name: str) -> DataFrame:
         builders = {

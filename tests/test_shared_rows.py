@@ -19,3 +19,8 @@ def test_ownership_rows_are_not_joined_anew(registry, capsys):
     for stage in (registry.direct, registry.unclassified, registry.holder_classes):
         stage().explain()
     assert "hashpartitioning(company_id#" not in capsys.readouterr().out
+
+
+def test_candidates_are_read_from_a_written_table(registry, capsys):
+    registry.candidates().explain()
+    assert "Exchange" not in capsys.readouterr().out
