@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from firmlens.functions.similarity import similar_texts
+from firmlens.functions.similarity import may_be_similar, similar_texts
 from firmlens.plans import catalog
 from firmlens.plans.registry import Registry
 
@@ -31,6 +31,15 @@ def test_no_similar_pair_is_lost(spark, least):
         (a, b, s) for a in left for b in right if (s := _similarity(_pairs(a), _pairs(b))) >= least)
 
 
+def test_few_unlike_texts_are_compared(spark):
+    draw = random.Random(4)
+    texts = sorted({"".join(draw.choice("abcdefgh") for _ in range(12)) for _ in range(600)})
+    left, right = ([(t,) for t in part] for part in (texts[::2], texts[1::2]))
+    similar = sum(_similarity(_pairs(a), _pairs(b)) >= 0.5 for a, in left for b, in right)
+    tables = [spark.createDataFrame(part, "text string") for part in (left, right)]
+    assert similar <= may_be_similar(*tables, 0.5).count() <= similar + 100
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_equals_comparing_all_names(spark, folders, scale):
     reg = Registry.open(spark, folders[scale])
