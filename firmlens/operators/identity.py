@@ -117,7 +117,9 @@ def resolve_keys(df: DataFrame, name_map: DataFrame, key: str = "company_key",
     if split_hot:
         joined = lookup_join(df, mapped, key, "_mapped_name", "left")
     else:
-        joined = df.join(mapped, df[key] == mapped["_mapped_name"], "left")
+        # Names are looked up in a hash table of their partition: whole rows need no sorting, which would
+        # fight with the deduplication for memory and make both spill.
+        joined = df.join(mapped.hint("shuffle_hash"), df[key] == mapped["_mapped_name"], "left")
     resolved = F.when(F.col("_mapped_name").isNotNull(), F.col("_mapped_id")).otherwise(F.col(key))
     others = [c for c in df.columns if c != key]
     return (
