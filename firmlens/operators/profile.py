@@ -113,17 +113,22 @@ def attach_branches(firms: DataFrame, branches: DataFrame) -> DataFrame:
         "company_id", "name", F.coalesce("branches", F.array().cast("array<string>")).alias("branches"))
 
 
-def flatten_profile(profile: DataFrame, registered: str = "founded", legal_form: str = "legal_form",
-                    city: str = "city", slots: int = 10) -> DataFrame:
-    """The wide row the panel uses: first ``slots`` codes and holders, holder count, top ratio."""
+def flatten_profile(firms: DataFrame, shareholders: DataFrame, industries: DataFrame, registered: str = "founded",
+                    legal_form: str = "legal_form", city: str = "city", slots: int = 10) -> DataFrame:
+    """The wide row the panel uses: first ``slots`` codes and holders, holder count, top ratio.
+
+    Lists are cut before they are joined to the firms, so that only what the row shows is shuffled and sorted.
+    """
     holders = F.col("shareholders")
-    return profile.select(
-        "company_id", "name",
-        F.col(registered).alias("registered"),
-        F.col(legal_form).alias("legal_form"),
-        F.col(city).alias("city"),
-        F.slice("industries", 1, slots).alias("industries"),
-        F.size(holders).cast("int").alias("holder_count"),
-        F.slice(F.transform(holders, lambda h: h["holder_key"]), 1, slots).alias("holders"),
-        F.get(holders, 0).getField("ratio").alias("top_ratio"),
-    )
+    leading = shareholders.select(
+        "company_id", F.size(holders).cast("int").alias("holder_count"),
+        F.transform(F.slice(holders, 1, slots), lambda h: h["holder_key"]).alias("holders"),
+        F.get(holders, 0).getField("ratio").alias("top_ratio"))
+    codes = industries.select("company_id", F.slice("codes", 1, slots).alias("industries"))
+    rows = firms.select("company_id", "name", F.col(registered).alias("registered"),
+                        F.col(legal_form).alias("legal_form"), F.col(city).alias("city"))
+    none = F.array().cast("array<string>")
+    return rows.join(leading, "company_id", "left").join(codes, "company_id", "left").select(
+        *rows.columns, F.coalesce("industries", none).alias("industries"),
+        F.coalesce("holder_count", F.lit(0)).alias("holder_count"), F.coalesce("holders", none).alias("holders"),
+        "top_ratio")

@@ -210,8 +210,8 @@ class Registry:
 
     def wide(self) -> DataFrame:
         """The panel's rows, from shareholders and codes alone: a large investor's list is never built."""
-        return self._lazy("wide", lambda: profile.flatten_profile(profile.with_nested(
-            self.firms(), shareholders=self.shareholders(), industries=self.industries())))
+        return self._lazy("wide", lambda: profile.flatten_profile(
+            self.firms(), self.shareholders(), self.industries()))
 
     # -- ownership ----------------------------------------------------------------------------
 

@@ -1,8 +1,12 @@
 """What is sorted and shuffled where large tables are joined."""
 
+import re
+
 import pytest
 
 from firmlens.operators.identity import resolve_keys
+from firmlens.operators.profile import NESTED_TYPES, flatten_profile
+from firmlens.sources.tables import FIRM_COLUMNS
 
 A, B = "a" * 32, "b" * 32
 
@@ -22,3 +26,17 @@ def test_rows_are_not_sorted_to_look_names_up(spark, large_tables, capsys):
     resolved.explain()
     assert "Sort" not in capsys.readouterr().out
     assert sorted(map(tuple, resolved.collect())) == [(A, "x"), (B, "y")]
+
+
+def test_wide_rows_do_not_shuffle_whole_lists(spark, large_tables, capsys):
+    firms = spark.createDataFrame([[i] + ["f"] * (len(FIRM_COLUMNS) - 1) for i in (A, B)],
+                                  ", ".join(f"{c} string" for c in FIRM_COLUMNS))
+    holders = [(f"h{i}", "t", "1", "d", f"{50 - i}%") for i in range(12)]
+    wide = flatten_profile(
+        firms, spark.createDataFrame([(A, holders)], f"company_id string, shareholders {NESTED_TYPES['shareholders']}"),
+        spark.createDataFrame([(B, ["1311"])], "company_id string, codes array<string>"))
+    wide.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert shuffled and not any("shareholders" in columns for columns in shuffled)
+    found = {r.company_id: (r.holder_count, r.holders, r.top_ratio, r.industries) for r in wide.collect()}
+    assert found == {A: (12, [f"h{i}" for i in range(10)], "50%", []), B: (0, [], None, ["1311"])}
