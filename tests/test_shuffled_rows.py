@@ -5,8 +5,8 @@ import re
 import pytest
 
 from firmlens.operators.identity import resolve_keys
-from firmlens.operators.profile import NESTED_TYPES, flatten_profile
-from firmlens.sources.tables import FIRM_COLUMNS
+from firmlens.operators.profile import NESTED_TYPES, flatten_profile, nest_shareholders
+from firmlens.sources.tables import FIRM_COLUMNS, HOLDING_COLUMNS
 
 A, B = "a" * 32, "b" * 32
 
@@ -40,3 +40,17 @@ def test_wide_rows_do_not_shuffle_whole_lists(spark, large_tables, capsys):
     assert shuffled and not any("shareholders" in columns for columns in shuffled)
     found = {r.company_id: (r.holder_count, r.holders, r.top_ratio, r.industries) for r in wide.collect()}
     assert found == {A: (12, [f"h{i}" for i in range(10)], "50%", []), B: (0, [], None, ["1311"])}
+
+
+def test_shareholders_are_nested_where_repeated_holdings_are_dropped(spark, large_tables, capsys):
+    rows = [("one", "x", "t", "1", "d", "5%"), (A, "x", "t", "1", "d", "5%"), (A, "y", "t", "1", "d", "9%"),
+            (A, "y", "t", "1", "d", "9%"), ("two", None, "t", "1", "d", "1%"), (None, "x", "t", "1", "d", "5%")]
+    holdings = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in HOLDING_COLUMNS))
+    names = spark.createDataFrame([("one", A), ("two", B)], "name string, company_id string")
+    nested = nest_shareholders(resolve_keys(holdings, names, by_id=True))
+    nested.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    # By name once and by id once; the third table is that of the names.
+    assert len(shuffled) == 3
+    found = {r.company_id: [h.holder_key for h in r.shareholders] for r in nested.collect()}
+    assert found == {A: ["y", "x"], B: [None]}
