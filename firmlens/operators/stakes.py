@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from firmlens.functions.circles import circles
@@ -37,22 +37,21 @@ def direct_stakes(holdings: DataFrame, name_map: DataFrame) -> DataFrame:
     ``holdings`` are rows as delivered. A holder is a company id, or the text of a holder that resolves to no
     firm. Where the shares in a firm exceed 1 together, each is divided by their sum.
     """
-    rows = resolve_keys(repair_holding_columns(holdings), name_map)
+    rows = resolve_keys(repair_holding_columns(holdings), name_map, by_id=True)
+    # All holdings of a firm lie together here, so its shares are added up without another shuffle. A lookup
+    # reads its rows several times, to find the hot keys first.
+    share = F.greatest(pct_ratio("ratio"), F.lit(0)).alias("share")
+    held = (rows.select("company_id", "holder_key", share).filter(F.col("share") > 0)
+            .groupBy("company_id", "holder_key").agg(F.sum("share").alias("share"))
+            .withColumn("total", F.sum("share").over(Window.partitionBy("company_id"))))
     mapped = name_map.select(F.col("name").alias("_name"), F.col("company_id").alias("_id"))
     holder = F.when(F.col("_name").isNotNull(), F.col("_id")).otherwise(F.col("holder_key"))
     is_firm = F.coalesce(F.char_length(holder) == 32, F.lit(False))
-    shares = (lookup_join(rows.select("company_id", "holder_key", "ratio"), mapped, "holder_key", "_name")
-              .select("company_id", is_firm.alias("is_firm"),
-                      F.when(is_firm, holder).otherwise(missing_as_dash("holder_key")).alias("holder"),
-                      F.greatest(pct_ratio("ratio"), F.lit(0)).alias("share"))
-              .filter(F.col("share") > 0)
-              .groupBy("holder", "is_firm", "company_id").agg(F.sum("share").alias("share")))
-    shares = materialize(shares, "shares")
-    totals = materialize(shares.groupBy("company_id").agg(F.greatest(F.sum("share"), F.lit(100)).alias("total")),
-                         "share-totals")
-    return materialize(shares.join(totals, "company_id").select(
-        "holder", "is_firm", "company_id",
-        (F.col("share").cast("double") / F.col("total").cast("double")).alias("direct")), "direct-stakes")
+    direct = F.sum("share").cast("double") / F.greatest(F.first("total"), F.lit(100)).cast("double")
+    return (lookup_join(materialize(held, "shares"), mapped, "holder_key", "_name")
+            .select("company_id", is_firm.alias("is_firm"),
+                    F.when(is_firm, holder).otherwise(missing_as_dash("holder_key")).alias("holder"), "share", "total")
+            .groupBy("holder", "is_firm", "company_id").agg(direct.alias("direct")))
 
 
 def firm_circles(stakes: DataFrame) -> DataFrame:

@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from firmlens.operators import stakes
 from firmlens.operators.identity import resolve_keys
 from firmlens.operators.profile import NESTED_TYPES, flatten_profile, nest_shareholders
+from firmlens.session import materialize
 from firmlens.sources.tables import FIRM_COLUMNS, HOLDING_COLUMNS
 
 A, B = "a" * 32, "b" * 32
@@ -54,3 +56,16 @@ def test_shareholders_are_nested_where_repeated_holdings_are_dropped(spark, larg
     assert len(shuffled) == 3
     found = {r.company_id: [h.holder_key for h in r.shareholders] for r in nested.collect()}
     assert found == {A: ["y", "x"], B: [None]}
+
+
+def test_holdings_are_resolved_once_for_stakes(spark, large_tables, monkeypatch, capsys):
+    plans = []
+    monkeypatch.setattr(stakes, "materialize", lambda df, label: plans.append(df) or materialize(df, label))
+    holdings = spark.createDataFrame([("one", "x", "t", "1", "d", "5%"), (A, "two", "t", "1", "d", "9%")],
+                                     ", ".join(f"{c} string" for c in HOLDING_COLUMNS))
+    names = spark.createDataFrame([("one", A), ("two", B)], "name string, company_id string")
+    plans.append(stakes.direct_stakes(holdings, names))
+    for plan in plans:
+        plan.explain()
+    assert len(re.findall(r"Scan[^\[\n]*\[company_key", capsys.readouterr().out)) == 1
+    assert {(r.holder, r.company_id): r.direct for r in plans[-1].collect()} == {("x", A): 0.05, (B, A): 0.09}
