@@ -522,7 +522,8 @@ def city_investment_flows(spark, folder):
 def ultimate_controller(spark, folder):
     """Each firm's ultimate controlling firm through majority corporate shareholders."""
     registry = _reg(spark, folder)
-    return graph.ultimate_controller(registry.links(), registry.resolved_holdings())
+    holdings = registry.resolved_holdings()
+    return graph.ultimate_controller(registry.links(), holdings)
 
 
 def ownership_groups(spark, folder):

@@ -229,9 +229,17 @@ class Registry:
         return self._lazy("owned", lambda: materialize(self.wide(), "wide"))
 
     def links(self) -> DataFrame:
-        """Holdings between two resolved companies, with the repaired ratio text."""
-        return self._written("links", lambda: graph.holder_links(
-            self.shareholder_rows(), self.name_map()))
+        """Holdings between two resolved companies, with the repaired ratio text.
+
+        Unless resolved holdings are written already, only the columns that links need are resolved.
+        """
+        def rows() -> DataFrame:
+            if "resolved_holdings" in self._stages:
+                return self.shareholder_rows()
+            needed = self.holdings_repaired().select("company_key", "holder_key", "ratio")
+            return materialize(identity.resolve_keys(needed, self.name_map()), "held")
+
+        return self._written("links", lambda: graph.holder_links(rows(), self.name_map()))
 
     def stakes(self) -> DataFrame:
         """Every holder's direct stake in each firm, from all holdings and the groups' own reports."""

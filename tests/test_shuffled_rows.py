@@ -7,6 +7,7 @@ import pytest
 from firmlens.operators import stakes
 from firmlens.operators.identity import resolve_keys
 from firmlens.operators.profile import NESTED_TYPES, flatten_profile, nest_shareholders
+from firmlens.plans.registry import Registry
 from firmlens.session import materialize
 from firmlens.sources.tables import FIRM_COLUMNS, HOLDING_COLUMNS
 
@@ -69,3 +70,11 @@ def test_holdings_are_resolved_once_for_stakes(spark, large_tables, monkeypatch,
         plan.explain()
     assert len(re.findall(r"Scan[^\[\n]*\[company_key", capsys.readouterr().out)) == 1
     assert {(r.holder, r.company_id): r.direct for r in plans[-1].collect()} == {("x", A): 0.05, (B, A): 0.09}
+
+
+def test_links_do_not_write_whole_holdings(spark, folders):
+    folder = folders["sf0.001"]
+    links, whole = Registry(spark, folder), Registry(spark, folder)
+    whole.resolved_holdings()
+    assert sorted(map(tuple, links.links().collect())) == sorted(map(tuple, whole.links().collect()))
+    assert "resolved_holdings" not in links.written_stages()
