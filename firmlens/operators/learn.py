@@ -63,8 +63,9 @@ def candidate_rows(classified: DataFrame, codes: DataFrame, prior: DataFrame) ->
 
     ``prior`` holds (code, log_prior), the log share of training firms declaring each code.
     """
+    # All phrases of a firm are brought together once; the counts below need no further shuffle.
     phrases = (classified.join(_four_char_codes(codes), "code")
-               .select("company_id", "piece", "phrase", "code").distinct())
+               .select("company_id", "piece", "phrase", "code").repartition("company_id").distinct())
     per_code = phrases.groupBy("company_id", "code").agg(
         F.count(F.lit(1)).alias("phrases"), F.min("piece").alias("first_piece"))
     per_firm = per_code.groupBy("company_id").agg(
@@ -104,8 +105,10 @@ def _char_text(firms: DataFrame) -> DataFrame:
 
 def _fallback_predictions(firms: DataFrame, labelled: DataFrame, targets: DataFrame) -> DataFrame:
     """Naive Bayes on scope characters for the targets: (company_id, code, score)."""
-    text = _char_text(firms)
-    train = text.join(labelled, "company_id")
+    # Indexing, training and scoring each read the texts, so they are put together once.
+    text = materialize(_char_text(firms).join(labelled, "company_id", "left"), "industry-texts")
+    train = text.filter(F.col("label_code").isNotNull())
+    text = text.drop("label_code")
     indexer = StringIndexer(inputCol="label_code", outputCol="label",
                             stringOrderType="frequencyDesc").fit(train)
     model = Pipeline(stages=[

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from firmlens.operators import stakes
+from firmlens.operators import learn, stakes
 from firmlens.operators.identity import resolve_keys
 from firmlens.operators.profile import NESTED_TYPES, flatten_profile, nest_shareholders
 from firmlens.plans.registry import Registry
@@ -78,3 +78,15 @@ def test_links_do_not_write_whole_holdings(spark, folders):
     whole.resolved_holdings()
     assert sorted(map(tuple, links.links().collect())) == sorted(map(tuple, whole.links().collect()))
     assert "resolved_holdings" not in links.written_stages()
+
+
+def test_candidate_codes_are_counted_where_a_firms_phrases_lie(spark, large_tables, capsys):
+    classified = spark.createDataFrame([(A, 0, "x", "1311"), (A, 1, "y", "1312"), (A, 1, "y", "1312"), (A, 2, "z", "1311")],
+                                       "company_id string, piece int, phrase string, code string")
+    codes = spark.createDataFrame([("1311",), ("1312",)], "code string")
+    prior = spark.createDataFrame([("1311", -1.0)], "code string, log_prior double")
+    rows = learn.candidate_rows(classified, codes, prior)
+    rows.explain()
+    assert not re.findall(r"hashpartitioning\(company_id#\d+, \w+#", capsys.readouterr().out)
+    assert {r.code: (r.phrases, r.is_top, r.first_rank, r.log_prior) for r in rows.collect()} == {
+        "1311": (2.0, 1.0, 1.0, -1.0), "1312": (1.0, 0.0, 2.0, -2.0)}
