@@ -37,7 +37,12 @@ def direct_stakes(holdings: DataFrame, name_map: DataFrame) -> DataFrame:
     ``holdings`` are rows as delivered. A holder is a company id, or the text of a holder that resolves to no
     firm. Where the shares in a firm exceed 1 together, each is divided by their sum.
     """
-    rows = resolve_keys(repair_holding_columns(holdings), name_map, by_id=True)
+    # The other columns only tell repeated rows from different ones, so a hash of them is shuffled. Nulls don't
+    # change a hash, so it also takes which values are null.
+    others = [F.col(c) for c in ("holder_type", "amount", "holding_date")]
+    needed = repair_holding_columns(holdings).select(
+        "company_key", "holder_key", "ratio", F.xxhash64(*others, *[c.isNull() for c in others]).alias("others"))
+    rows = resolve_keys(needed, name_map, by_id=True)
     # All holdings of a firm lie together here, so its shares are added up without another shuffle. A lookup
     # reads its rows several times, to find the hot keys first.
     share = F.greatest(pct_ratio("ratio"), F.lit(0)).alias("share")
@@ -133,7 +138,7 @@ class _Steps:
             .agg(F.sum(F.col("direct") * F.coalesce("chains", F.lit(1.0))).alias("stake")), "stake-steps")
 
     def flow(self, start: DataFrame) -> DataFrame:
-        """(holder, company_id, stake) summed over ``start`` and all that follows from it step by step."""
+        """(holder, company_id, stake) of ``start`` and all that follows from it, a row for each pair and round."""
         step = self.down.filter("is_firm").select(
             F.col("holder").alias("_through"), F.col("company_id").alias("_next"), F.col("stake").alias("_share"))
         current = materialize(start, "stake-round")
@@ -144,7 +149,7 @@ class _Steps:
                 .groupBy("holder", F.col("_next").alias("company_id"))
                 .agg(F.sum(F.col("stake") * F.col("_share")).alias("stake")), "stake-round")
             total = total.unionByName(current)
-        return total.groupBy("holder", "company_id").agg(F.sum("stake").alias("stake"))
+        return total
 
 
 def integrated_ownership(stakes: DataFrame, members: DataFrame) -> DataFrame:
@@ -152,8 +157,10 @@ def integrated_ownership(stakes: DataFrame, members: DataFrame) -> DataFrame:
 
     The holder itself is only at the start of a chain, and at the end where the firm is the holder.
     """
+    # What persons hold leads to no further firm.
+    stakes = stakes.filter("is_firm")
     steps = _Steps(stakes, members)
-    firsts = steps.down.filter("is_firm").select("holder", "company_id", "stake")
+    firsts = steps.down.select("holder", "company_id", "stake")
     # Chains that first go around in the holder's own circle.
     around = steps.inside.filter(F.col("holder") != F.col("company_id")).select(
         "holder", F.col("company_id").alias("_through"), "once")
@@ -162,10 +169,11 @@ def integrated_ownership(stakes: DataFrame, members: DataFrame) -> DataFrame:
         "holder", "company_id", (F.col("once") * F.col("stake")).alias("stake"))).groupBy(
         "holder", "company_id").agg(F.sum("stake").alias("stake"))
     found = steps.flow(start).unionByName(steps.inside.select("holder", "company_id", F.col("once").alias("stake")))
-    direct = stakes.filter("is_firm").select("holder", "company_id", "direct")
-    return found.join(direct, ["holder", "company_id"], "left").select(
-        F.col("holder").alias("holder_id"), "company_id", F.coalesce("direct", F.lit(0.0)).alias("direct"),
-        F.least("stake", F.lit(1.0)).alias("stake"))
+    # Every direct stake is a chain too, so both are put together in the shuffle that adds up the rounds.
+    direct = stakes.select("holder", "company_id", "direct")
+    return found.unionByName(direct, allowMissingColumns=True).groupBy("holder", "company_id").agg(
+        F.coalesce(F.max("direct"), F.lit(0.0)).alias("direct"), F.least(F.sum("stake"), F.lit(1.0)).alias("stake")).select(
+        F.col("holder").alias("holder_id"), "company_id", "direct", "stake")
 
 
 def final_owners(stakes: DataFrame, members: DataFrame) -> DataFrame:
@@ -176,7 +184,8 @@ def final_owners(stakes: DataFrame, members: DataFrame) -> DataFrame:
     # A text can look like an id, so owners that are no firms are marked while shares flow.
     start = top.select(F.concat(F.when(F.col("is_firm"), "=").otherwise("?"), "holder").alias("holder"),
                        "company_id", "stake")
-    return steps.flow(start).select(
+    total = steps.flow(start).groupBy("holder", "company_id").agg(F.sum("stake").alias("stake"))
+    return total.select(
         "company_id", F.expr("substring(holder, 2)").alias("owner"), F.col("holder").startswith("=").alias("is_firm"),
         # Rounding must not lift the shares in one firm above 1 together.
         (F.col("stake") * (1 - 1e-9)).alias("share"))

@@ -72,6 +72,21 @@ def test_holdings_are_resolved_once_for_stakes(spark, large_tables, monkeypatch,
     assert {(r.holder, r.company_id): r.direct for r in plans[-1].collect()} == {("x", A): 0.05, (B, A): 0.09}
 
 
+def test_stakes_shuffle_only_what_they_need(spark, large_tables, monkeypatch, capsys):
+    plans = []
+    monkeypatch.setattr(stakes, "materialize", lambda df, label: plans.append(df) or materialize(df, label))
+    # The first two holdings are one repeated row; in the third, other values are null.
+    holdings = spark.createDataFrame(
+        [(A, "x", "t", None, "d", "5%"), (A, "x", "t", None, "d", "5%"), (A, "x", None, "t", "d", "5%")],
+        ", ".join(f"{c} string" for c in HOLDING_COLUMNS))
+    names = spark.createDataFrame([("two", B)], "name string, company_id string")
+    found = stakes.direct_stakes(holdings, names)
+    plans[0].explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert shuffled and not any("holder_type" in columns or "holding_date" in columns for columns in shuffled)
+    assert [(r.holder, r.direct) for r in found.collect()] == [("x", 0.1)]
+
+
 def test_links_do_not_write_whole_holdings(spark, folders):
     folder = folders["sf0.001"]
     links, whole = Registry(spark, folder), Registry(spark, folder)
