@@ -29,6 +29,8 @@ from firmlens.llm.text_arrays import STARTS_CHARACTER, blocks, gather, mix, span
 
 # Words that one worker remembers (about 200 bytes each) before it starts anew.
 REMEMBERED_WORDS = 400_000
+# Bytes of text that are encoded at once; every one takes about a hundred bytes of memory meanwhile.
+ENCODED_BYTES = 1 << 18
 # Bytes beyond which a word is merged on its own.
 LONG_WORD = 64
 
@@ -41,7 +43,8 @@ _ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
 @lru_cache(maxsize=1)
 def _character_classes() -> np.ndarray:
     classes = np.full(0x110000, OTHER, np.uint8)
-    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    codes = np.arange(0x110000, dtype="<u4")
+    everything = np.delete(codes, slice(0xD800, 0xE000)).tobytes().decode("utf-32-le")
     for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (SPACE, r"\p{White_Space}+")):
         for run in regex.finditer(pattern, everything):
             first, last = ord(run[0][0]), ord(run[0][-1])
@@ -292,7 +295,7 @@ def encoded_blocks(batches: Iterator[pa.RecordBatch], bpe: ByteBpe
                    ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Batches with a text column in blocks, with the ids of their texts and where each starts."""
     for batch in batches:
-        for part in blocks(batch, "text"):
+        for part in blocks(batch, "text", ENCODED_BYTES):
             yield part, *bpe.encode_texts(part.column("text"))
 
 

@@ -108,9 +108,10 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
 def _without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts without the lines that their deletions, the last column, cover."""
-    for batch in batches:
+    # In blocks, so that a task never holds a whole batch of texts twice.
+    for part in (part for batch in batches for part in blocks(batch, "text")):
         texts, removed = [], []
-        for text, cuts in zip(batch.column("text"), batch.columns[-1]):
+        for text, cuts in zip(part.column("text"), part.columns[-1]):
             if not cuts.is_valid:
                 texts.append(text.as_py())
                 removed.append(0)
@@ -125,9 +126,9 @@ def _without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 keep[start:end + 1] = False  # with its line break
             texts.append(data[keep[:-1]].tobytes().decode())
             removed.append(int(gone.sum()))
-        names = batch.schema.names[:-1]
+        names = part.schema.names[:-1]
         columns = [pa.array(texts, pa.string()) if name == "text" else column
-                   for name, column in zip(names, batch.columns)]
+                   for name, column in zip(names, part.columns)]
         yield pa.RecordBatch.from_arrays([*columns, pa.array(removed, pa.int64())], [*names, "removed_lines"])
 
 

@@ -81,6 +81,14 @@ def test_later_copies_of_passages_are_deleted(spark):
     assert {r.doc_id: [x for x in (r.text or "").split("\n") if WORD.search(x)] for r in found} == wanted
 
 
+def test_texts_without_repeats_come_in_small_batches():
+    texts = [f"{i}\n" + "x" * 900_000 for i in range(4)]
+    cuts = pa.array([None, [(0, 1)], None, None], pa.list_(pa.struct([("pos", pa.int64()), ("lines", pa.int64())])))
+    found = list(line_dedup._without_lines(iter([pa.RecordBatch.from_arrays([pa.array(texts), cuts], ["text", "cuts"])])))
+    assert [batch.num_rows for batch in found] == [1] * 4
+    assert [text for batch in found for text in batch.column("text").to_pylist()] == [texts[0], texts[1][2:], *texts[2:]]
+
+
 def test_no_column_name_is_taken(spark):
     draw = random.Random(1)
     text = _sentence(draw, 60)

@@ -2,6 +2,7 @@
 
 import random
 import re
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,12 @@ def test_ids_equal_those_of_the_library():
         assert words.decode(ids[start:end]) == text
 
 
+def test_few_texts_are_encoded_at_once():
+    texts = pa.RecordBatch.from_arrays([pa.array(["a word " * 30_000] * 3)], ["text"])
+    vocabulary = bpe.vocabulary(Path(tokenizer_file()).read_text())
+    assert [part.num_rows for part, _, _ in bpe.encoded_blocks(iter([texts]), vocabulary)] == [1] * 3
+
+
 def test_encode_then_decode(odd_docs):
     tokens = bpe.encode(odd_docs, tokenizer_file())
     texts = {row.doc_id: row.text for row in bpe.decode(tokens, tokenizer_file()).collect()}
