@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from firmlens.operators import learn, stakes
+from firmlens.operators import landing, learn, stakes
 from firmlens.operators.identity import resolve_keys
 from firmlens.operators.profile import NESTED_TYPES, flatten_profile, nest_shareholders
 from firmlens.plans.registry import Registry
@@ -87,6 +87,17 @@ def test_stakes_shuffle_only_what_they_need(spark, large_tables, monkeypatch, ca
     assert [(r.holder, r.direct) for r in found.collect()] == [("x", 0.1)]
 
 
+def test_merging_does_not_shuffle_stored_rows(spark, large_tables, capsys):
+    stored = spark.createDataFrame([("a", None), ("b", "x")], "k string, stored_text string")
+    incoming = spark.createDataFrame([("a", None), (None, "a"), ("b", "y"), ("b", "y"), ("b", "x")],
+                                     "k string, stored_text string")
+    new = landing.new_rows(incoming, stored)
+    new.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert any("stored_text" not in columns for columns in shuffled)
+    assert sorted(map(tuple, new.collect()), key=str) == [("b", "y"), (None, "a")]
+
+
 def test_links_do_not_write_whole_holdings(spark, folders):
     folder = folders["sf0.001"]
     links, whole = Registry(spark, folder), Registry(spark, folder)
